@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rostrum.session import ensure_checkpoint_dir
+
 
 def stable_id(key: Column) -> Column:
     """The first 15 hex digits of the MD5 of ``key``'s UTF-8 bytes, read as a base-16 long.
@@ -26,15 +28,21 @@ def with_serial_id(
     """Number rows ``start, start+1, ...`` in ``order`` without funnelling them through one task.
 
     ``order`` must be a total order (unique).  Rows are range-partitioned on ``order`` and sorted
-    within partitions; each row's local position comes from ``monotonically_increasing_id`` (whose
+    within partitions and checkpointed; each row's local position comes from ``monotonically_increasing_id`` (whose
     low 33 bits count rows within a partition), and each partition's offset is a prefix sum over
     the per-partition counts, a table with one row per partition that is broadcast back.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)
     )
+    # Range boundaries come from sampling, so two evaluations could split rows differently.
+    # A reliable checkpoint fixes one split that both the counts and the numbering read; it also
+    # cuts the lineage, so a lost executor re-reads it instead of re-sampling.
+    ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
