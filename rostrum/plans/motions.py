@@ -118,6 +118,11 @@ def vietnamese_table(spark: SparkSession, base: str) -> DataFrame:
     return translated_motions(motions_table(spark, base), read_input(spark, base, "translation_memory"))
 
 
+def motion_store_of(spark: SparkSession, base: str) -> DataFrame:
+    """The store rows, derived lazily without writing."""
+    return motion_store(raw_motions(spark, base))
+
+
 def upsert_motion_store(spark: SparkSession, base: str) -> DataFrame:
     """Upsert every raw record into the store keyed by the untrimmed motion, latest seq wins.
 

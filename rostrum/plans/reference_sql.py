@@ -1,0 +1,113 @@
+"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state, over the raw
+tables registered as views under their names.  The tests compare each Spark query with it.
+"""
+
+# The store: per untrimmed motion (nulls one key) the row with the largest seq.
+UPSERT_MOTION_STORE_SQL = """
+SELECT * FROM raw_motions
+QUALIFY row_number() OVER (PARTITION BY motion ORDER BY seq DESC) = 1
+"""
+
+# The clean English motion table.
+BUILD_MOTIONS_SQL = """
+WITH store AS (
+  SELECT * FROM raw_motions
+  QUALIFY row_number() OVER (PARTITION BY motion ORDER BY seq DESC) = 1
+), staged AS (
+  SELECT *,
+    trim(regexp_replace(post_date, '\\s+', ' ', 'g'), ' ') AS pd
+  FROM store
+), dated AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(pd, '[A-Z][a-z]{2} [0-9]{1,2}, [0-9]{4}')
+         THEN try_strptime(pd, '%b %d, %Y')::DATE END AS d
+  FROM staged
+)
+SELECT
+  ('0x' || substr(md5(motion), 1, 15))::BIGINT AS id,
+  trim(motion, ' ') AS motion,
+  trim(topic_name, ' ') AS topic_name,
+  trim(post_type, ' ') AS post_type,
+  trim("describe", ' ') AS "describe",
+  points_for, points_against, bibliography,
+  trim(post_date, ' ') AS post_date,
+  strftime(d, '%d-%m-%Y') AS formatted_date,
+  d AS posted_on
+FROM dated
+"""
+
+RAW_ROW_COUNT_SQL = "SELECT count(*) AS documents FROM raw_motions"
+
+DISTINCT_RAW_MOTIONS_SQL = """
+SELECT topic_name, motion, "describe", points_for, points_against, bibliography, post_type, post_date,
+       count(*) AS copies
+FROM raw_motions
+GROUP BY ALL
+"""
+
+LATEST_MOTIONS_SQL = f"""
+SELECT id, motion, formatted_date FROM ({BUILD_MOTIONS_SQL})
+ORDER BY posted_on DESC NULLS LAST, id ASC NULLS LAST
+LIMIT 6
+"""
+
+LATEST_MOTIONS_TEXT_ORDER_SQL = f"""
+SELECT id, motion, formatted_date FROM ({BUILD_MOTIONS_SQL})
+ORDER BY formatted_date DESC NULLS FIRST, id ASC NULLS LAST
+LIMIT 6
+"""
+
+SEARCH_MOTIONS_SQL = f"""
+SELECT id, motion FROM ({BUILD_MOTIONS_SQL})
+WHERE coalesce(contains(lower(motion), lower('ZOO')), false)
+   OR coalesce(contains(lower(topic_name), lower('ZOO')), false)
+   OR coalesce(contains(lower(post_type), lower('ZOO')), false)
+   OR coalesce(contains(lower("describe"), lower('ZOO')), false)
+ORDER BY posted_on DESC NULLS LAST, id ASC NULLS LAST
+LIMIT 6
+"""
+
+MOTIONS_PER_TOPIC_SQL = f"""
+SELECT topic_name, count(*) AS motions, count(posted_on) AS dated, max(posted_on) AS latest
+FROM ({BUILD_MOTIONS_SQL})
+GROUP BY topic_name
+"""
+
+DUPLICATE_LISTING_KEYS_SQL = """
+SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
+FROM raw_listings
+GROUP BY post_id
+HAVING count(*) >= 2
+"""
+
+REQUIRE_LISTING_FIELDS_SQL = """
+SELECT * FROM raw_listings
+WHERE district IS NOT NULL AND ward IS NOT NULL AND poster IS NOT NULL
+"""
+
+FILL_STREET_FROM_ADDRESS_SQL = """
+SELECT * REPLACE (coalesce(street, split_part(address, ',', 1)) AS street) FROM raw_listings
+"""
+
+FORWARD_FILL_LISTINGS_SQL = """
+SELECT seq, post_id,
+  coalesce(bedrooms, last_value(bedrooms IGNORE NULLS) OVER w) AS bedrooms,
+  coalesce(toilets, last_value(toilets IGNORE NULLS) OVER w) AS toilets
+FROM raw_listings
+WINDOW w AS (PARTITION BY post_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+REFERENCE_SQL = {
+    "upsert_motion_store": UPSERT_MOTION_STORE_SQL,
+    "build_motions": BUILD_MOTIONS_SQL,
+    "raw_row_count": RAW_ROW_COUNT_SQL,
+    "distinct_raw_motions": DISTINCT_RAW_MOTIONS_SQL,
+    "latest_motions": LATEST_MOTIONS_SQL,
+    "latest_motions_text_order": LATEST_MOTIONS_TEXT_ORDER_SQL,
+    "search_motions": SEARCH_MOTIONS_SQL,
+    "motions_per_topic": MOTIONS_PER_TOPIC_SQL,
+    "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
+    "require_listing_fields": REQUIRE_LISTING_FIELDS_SQL,
+    "fill_street_from_address": FILL_STREET_FROM_ADDRESS_SQL,
+    "forward_fill_listings": FORWARD_FILL_LISTINGS_SQL,
+}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum.schemas import TABLE_SCHEMAS
+from rostrum.session import is_dir
 
 
 def input_path(base: str, name: str) -> str:
@@ -34,4 +35,8 @@ def stream_input(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(input_path(base, name))
+    path = input_path(base, name)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    # A table stored as one file: watch its folder for files of that name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))

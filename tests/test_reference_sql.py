@@ -1,0 +1,59 @@
+"""Each query that has reference SQL must return the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import duckdb
+import pytest
+
+from rostrum.plans import listings, motions
+from rostrum.plans.reference_sql import REFERENCE_SQL
+
+TABLES = ["raw_motions", "raw_listings", "translation_memory", "feed_pages", "crawled_pages"]
+QUERIES = {
+    "upsert_motion_store": motions.motion_store_of,
+    "build_motions": motions.motions_table,
+    "raw_row_count": motions.raw_row_count,
+    "distinct_raw_motions": motions.distinct_raw_motions,
+    "latest_motions": motions.latest_motions,
+    "latest_motions_text_order": motions.latest_motions_text_order,
+    "search_motions": motions.search_motions,
+    "motions_per_topic": motions.motions_per_topic,
+    "duplicate_listing_keys": listings.duplicate_listing_keys,
+    "require_listing_fields": listings.require_listing_fields,
+    "fill_street_from_address": listings.fill_street_from_address,
+    "forward_fill_listings": listings.forward_fill_listings,
+}
+
+
+def _norm(v):
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, repr(x)) for x in row)
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def duck(base: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con.execute(sql).fetchall()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, folder):
+    base = f"{data_root}/{folder}"
+    got = QUERIES[name](spark, base)
+    expected = duck(base, REFERENCE_SQL[name])
+    assert _rows([tuple(r) for r in got.collect()]) == _rows(expected)
