@@ -43,13 +43,16 @@ RECORD_COLUMN_NAMES = [c for _, c in RECORD_COLUMNS]
 # ISO-8601 date, or date-time with optional fraction and offset ('T' or a space between).
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 
+# The local part of such a value: everything before an offset or Z.
+LOCAL_DATE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
+
 BODY_SCHEMA = "struct<motions: array<string>>"
 
 
 def parse_feed_timestamp(c: Column) -> Column:
     """The written local date-time of an ISO-8601 value; any offset or Z is ignored and a date
     alone is midnight.  Anything else is null."""
-    local = F.regexp_replace(c, r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$", "")
+    local = F.regexp_extract(c, LOCAL_DATE_TIME, 1)
     return F.when(c.rlike(ISO_DATE_TIME), local.try_cast("timestamp_ntz"))
 
 
