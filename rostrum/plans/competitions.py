@@ -18,7 +18,7 @@ from rostrum.operators.search import (
 )
 from rostrum.plans.motions import motions_table
 from rostrum.schemas import COMPETITIONS, FEED_RECORD
-from rostrum.session import table_root
+from rostrum.session import fresh_dir
 from rostrum.sources.sinks import read_table, write_append
 from rostrum.sources.tables import read_input
 
@@ -113,9 +113,10 @@ def competitions_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_competition_feed(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    """Append the feed's records to the competition table, creating it when absent; ids continue
-    after the highest existing id.  Returns the rows this load appended."""
-    target = table or f"{table_root(spark)}/competitions_feed_load"
+    """Append the feed's records to the competition ``table``, creating it when absent; ids
+    continue after the highest existing id.  Returns the rows this load appended.  Without a
+    ``table`` the load goes to a new table of its own."""
+    target = table or f"{fresh_dir(spark, 'competitions')}"
     existing = read_table(spark, target, COMPETITIONS)
     start: int | Column = 1
     if existing is not None:
