@@ -57,13 +57,18 @@ def sentence_table(
     """
     text_cols = TEXT_COLUMNS if text_cols is None else text_cols
     array_cols = ARRAY_COLUMNS if array_cols is None else array_cols
-    units = df.select(F.col(key), F.explode(_units(text_cols, array_cols)).alias("u"))
-    return units.select(
+    # Outer explodes plus null filters: an inner explode would make the optimizer copy the whole
+    # sentence-splitting expression into an extra "non-empty array" filter.
+    units = df.select(F.col(key), F.explode_outer(_units(text_cols, array_cols)).alias("u")).filter(
+        F.col("u").isNotNull()
+    )
+    pieces = units.select(
         F.col(key),
         F.col("u.column_name").alias("column_name"),
         F.col("u.element").cast("int").alias("element"),
-        F.posexplode(F.col("u.sentences")).alias("position", "sentence"),
-    ).withColumn("position", F.col("position").cast("int"))
+        F.posexplode_outer(F.col("u.sentences")).alias("position", "sentence"),
+    )
+    return pieces.filter(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
 
 
 def memory_lookup(memory: DataFrame, target: str = "vi") -> DataFrame:

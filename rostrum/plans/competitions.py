@@ -17,7 +17,7 @@ from rostrum.operators.search import (
     to_result_json,
 )
 from rostrum.plans.motions import motions_table
-from rostrum.schemas import COMPETITIONS, FEED_RECORD
+from rostrum.schemas import COMPETITIONS
 from rostrum.session import fresh_dir
 from rostrum.sources.sinks import read_table, write_append
 from rostrum.sources.tables import read_input
@@ -81,15 +81,21 @@ def explode_records(pages: DataFrame) -> DataFrame:
     Keys match case-sensitively.  A missing scalar is null; a missing list is [] while an
     explicit null list stays null.
     """
-    recs = pages.select("page_number", F.posexplode("motions").alias("position", "rec"))
-    recs = recs.withColumn("position", F.col("position").cast("int"))
-    fields = F.from_json(F.col("rec"), FEED_RECORD)
-    keys = F.json_object_keys(F.col("rec"))
+    # An outer explode plus a null filter keeps the optimizer from parsing each body a second
+    # time for an inferred "non-empty array" filter.
+    recs = pages.select("page_number", F.posexplode_outer("motions").alias("position", "rec"))
+    recs = recs.filter(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
+    # One parse per record into a key -> JSON-text map: it tells a missing key from a null one,
+    # and (unlike a struct schema, which the optimizer splits into one parse per field) it
+    # reads each record once.
+    recs = recs.select("page_number", "position", F.from_json(F.col("rec"), "map<string,string>").alias("m"))
     cols = []
     for key, name in RECORD_COLUMNS:
-        value = fields[key]
+        value = F.col("m")[key]
         if name in ("types", "adjudicators"):
-            value = F.when(F.array_contains(keys, key), value).otherwise(F.array().cast("array<string>"))
+            value = F.when(
+                F.map_contains_key(F.col("m"), key), F.from_json(value, "array<string>")
+            ).otherwise(F.array().cast("array<string>"))
         elif name == "date":
             value = parse_feed_timestamp(value)
         cols.append(value.alias(name))

@@ -192,7 +192,11 @@ def amenity_matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 def post_amenity_bridge(matches: DataFrame, amenities: DataFrame) -> DataFrame:
     """One row per (post, amenity row whose name equals a found phrase); nulls fail the job."""
-    found = matches.select("post_id", F.explode("amenities").alias("amenity_name"))
+    # explode_outer plus a null filter: an inner explode would make the optimizer copy the whole
+    # matching expression into an extra "non-empty array" filter evaluated at the scan.
+    found = matches.select("post_id", F.explode_outer("amenities").alias("amenity_name")).filter(
+        F.col("amenity_name").isNotNull()
+    )
     bridge = found.join(amenities.select("amenity_id", "amenity_name"), on="amenity_name", how="inner")
     bridge = bridge.select("post_id", "amenity_id", "amenity_name")
     return require_not_null(bridge, ["post_id", "amenity_id", "amenity_name"], "post_amenity")
