@@ -175,7 +175,7 @@ def competition_motion_links(spark: SparkSession, base: str) -> DataFrame:
     comps = competition_rows(spark, base).select(
         F.col("id").alias("competition_id"), normalize_text(F.col("motion")).alias("norm_motion")
     )
-    motions = motions_table(spark, base).select(
+    motions = motions_table(spark, base, ["motion"]).select(
         F.col("id").alias("motion_id"), normalize_text(F.col("motion")).alias("norm_motion")
     )
     comps = comps.filter(F.col("norm_motion").isNotNull() & (F.col("norm_motion") != ""))

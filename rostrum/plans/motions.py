@@ -25,6 +25,8 @@ from rostrum.operators.search import (
     to_result_json,
 )
 from rostrum.operators.translate import (
+    ARRAY_COLUMNS,
+    TEXT_COLUMNS,
     lookup_sentences,
     memory_lookup,
     missing_sentences,
@@ -54,7 +56,8 @@ DETAIL_COLUMNS = [
     "bibliography",
 ]
 DETAIL_ARRAYS = ["points_for", "points_against", "bibliography"]
-TRIMMED = ["motion", "topic_name", "post_type", "describe", "post_date"]
+# Columns the translation reads.
+TRANSLATED = ["motion", "topic_name", "post_type", "describe", "points_for", "points_against"]
 
 
 # ---------------------------------------------------------------------------------------------
@@ -76,19 +79,21 @@ def clean_motions(store: DataFrame) -> DataFrame:
 
     id hashes the untrimmed motion; the five text fields lose edge spaces (other white space
     stays); posted_on parses the post date after collapsing white space; formatted_date shows it
-    as dd-MM-yyyy.  Arrays are copied unchanged.
+    as dd-MM-yyyy.  Arrays are copied unchanged.  Only the columns present in ``store`` are
+    produced, so callers that need a few columns never carry the arrays through the shuffle.
     """
-    posted_on = parse_post_date(F.col("post_date"))
-    return store.select(
-        stable_id(F.col("motion")).alias("id"),
-        *[trim_spaces(F.col(c)).alias(c) for c in ["motion", "topic_name", "post_type", "describe"]],
-        "points_for",
-        "points_against",
-        "bibliography",
-        trim_spaces(F.col("post_date")).alias("post_date"),
-        format_display_date(posted_on).alias("formatted_date"),
-        posted_on.alias("posted_on"),
-    )
+    present = set(store.columns)
+    cols = [stable_id(F.col("motion")).alias("id")]
+    cols += [trim_spaces(F.col(c)).alias(c) for c in ["motion", "topic_name", "post_type", "describe"] if c in present]
+    cols += [F.col(c) for c in ["points_for", "points_against", "bibliography"] if c in present]
+    if "post_date" in present:
+        posted_on = parse_post_date(F.col("post_date"))
+        cols += [
+            trim_spaces(F.col("post_date")).alias("post_date"),
+            format_display_date(posted_on).alias("formatted_date"),
+            posted_on.alias("posted_on"),
+        ]
+    return store.select(*cols)
 
 
 def motions_from_raw(raw: DataFrame) -> DataFrame:
@@ -96,8 +101,18 @@ def motions_from_raw(raw: DataFrame) -> DataFrame:
 
 
 def translated_motions(motions: DataFrame, memory: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """The Vietnamese table: six columns translated sentence by sentence, the rest copied."""
-    return translate_rows(motions, memory, target="vi", key="id", observation=observation)
+    """The Vietnamese table: six columns translated sentence by sentence, the rest copied.
+    Columns absent from ``motions`` are skipped."""
+    present = set(motions.columns)
+    return translate_rows(
+        motions,
+        memory,
+        target="vi",
+        key="id",
+        text_cols=[c for c in TEXT_COLUMNS if c in present],
+        array_cols=[c for c in ARRAY_COLUMNS if c in present],
+        observation=observation,
+    )
 
 
 # ---------------------------------------------------------------------------------------------
@@ -109,13 +124,21 @@ def raw_motions(spark: SparkSession, base: str) -> DataFrame:
     return read_input(spark, base, "raw_motions")
 
 
-def motions_table(spark: SparkSession, base: str) -> DataFrame:
-    """The clean English motion rows, derived lazily from the raw store."""
-    return motions_from_raw(raw_motions(spark, base))
+def motions_table(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean English motion rows, derived lazily from the raw store.
+
+    ``columns`` limits the raw fields carried (the winner per key depends on seq only), so
+    queries that need a few text fields do not shuffle the argument arrays.
+    """
+    raw = raw_motions(spark, base)
+    if columns is not None:
+        raw = raw.select("seq", "motion", *[c for c in columns if c not in ("seq", "motion")])
+    return motions_from_raw(raw)
 
 
-def vietnamese_table(spark: SparkSession, base: str) -> DataFrame:
-    return translated_motions(motions_table(spark, base), read_input(spark, base, "translation_memory"))
+def vietnamese_table(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """The Vietnamese motion rows, derived lazily; ``columns`` as in ``motions_table``."""
+    return translated_motions(motions_table(spark, base, columns), read_input(spark, base, "translation_memory"))
 
 
 def motion_store_of(spark: SparkSession, base: str) -> DataFrame:
@@ -152,7 +175,7 @@ def distinct_raw_motions(spark: SparkSession, base: str) -> DataFrame:
 
 def duplicate_motion_ids(spark: SparkSession, base: str) -> DataFrame:
     """Generated ids shared by several motions (normally none)."""
-    return duplicate_keys(motions_table(spark, base), ["id"]).select("id", "rows")
+    return duplicate_keys(motions_table(spark, base, ["motion"]), ["id"]).select("id", "rows")
 
 
 def motion_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -178,7 +201,7 @@ def motion_variants(spark: SparkSession, base: str) -> DataFrame:
 
 def motions_per_topic(spark: SparkSession, base: str) -> DataFrame:
     """Motions per trimmed topic, how many are dated, and the latest date."""
-    return motions_table(spark, base).groupBy("topic_name").agg(
+    return motions_table(spark, base, ["topic_name", "post_date"]).groupBy("topic_name").agg(
         F.count(F.lit(1)).alias("motions"),
         F.count("posted_on").alias("dated"),
         F.max("posted_on").alias("latest"),
@@ -187,18 +210,20 @@ def motions_per_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def search_motions(spark: SparkSession, base: str, keyword: str = ENGLISH_KEYWORD) -> DataFrame:
     """The six newest English motions mentioning ``keyword`` in any searched text field."""
-    return search(motions_table(spark, base), MOTION_SEARCH_FIELDS, keyword, "posted_on")
+    table = motions_table(spark, base, [*MOTION_SEARCH_FIELDS, "post_date"])
+    return search(table, MOTION_SEARCH_FIELDS, keyword, "posted_on")
 
 
 def latest_motions(spark: SparkSession, base: str) -> DataFrame:
     """The six most recent English motions by real post date, undated last."""
-    return newest_first(motions_table(spark, base), "posted_on").select("id", "motion", "formatted_date")
+    table = motions_table(spark, base, ["motion", "post_date"])
+    return newest_first(table, "posted_on").select("id", "motion", "formatted_date")
 
 
 def latest_motions_text_order(spark: SparkSession, base: str) -> DataFrame:
     """The six 'most recent' motions ordered by the dd-MM-yyyy text, nulls first, as the original
     service sorted them."""
-    return newest_first(motions_table(spark, base), "formatted_date", nulls_first=True).select(
+    return newest_first(motions_table(spark, base, ["motion", "post_date"]), "formatted_date", nulls_first=True).select(
         "id", "motion", "formatted_date"
     )
 
@@ -248,12 +273,12 @@ def refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
 
 def motion_sentences(spark: SparkSession, base: str) -> DataFrame:
     """The positioned sentences of the six translatable columns of the motion table."""
-    return sentence_table(motions_table(spark, base))
+    return sentence_table(motions_table(spark, base, TRANSLATED))
 
 
 def untranslated_sentences(spark: SparkSession, base: str) -> DataFrame:
     """Distinct sentences the memory cannot translate, with how often they occur."""
-    sentences = sentence_table(motions_table(spark, base))
+    sentences = sentence_table(motions_table(spark, base, TRANSLATED))
     lookup = memory_lookup(read_input(spark, base, "translation_memory"))
     return missing_sentences(sentences, lookup).groupBy("sentence").agg(F.count(F.lit(1)).alias("occurrences"))
 
@@ -264,7 +289,7 @@ def translation_miss_counts(spark: SparkSession, base: str) -> DataFrame:
     Occurrences are first counted per (column, sentence), so a very common sentence is one row
     before the per-column totals.
     """
-    sentences = sentence_table(motions_table(spark, base))
+    sentences = sentence_table(motions_table(spark, base, TRANSLATED))
     looked = lookup_sentences(sentences, memory_lookup(read_input(spark, base, "translation_memory")))
     per_sentence = looked.groupBy("column_name", "sentence").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("translation").isNull()).alias("missing")
@@ -288,12 +313,14 @@ def translation_miss_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def search_translated(spark: SparkSession, base: str, keyword: str = VIETNAMESE_KEYWORD) -> DataFrame:
     """The six newest Vietnamese motions mentioning ``keyword``; accents are significant."""
-    return search(vietnamese_table(spark, base), MOTION_SEARCH_FIELDS, keyword, "posted_on")
+    table = vietnamese_table(spark, base, [*MOTION_SEARCH_FIELDS, "post_date"])
+    return search(table, MOTION_SEARCH_FIELDS, keyword, "posted_on")
 
 
 def latest_translated(spark: SparkSession, base: str) -> DataFrame:
     """The six most recent Vietnamese motions by real post date."""
-    return newest_first(vietnamese_table(spark, base), "posted_on").select("id", "motion", "formatted_date")
+    table = vietnamese_table(spark, base, ["motion", "post_date"])
+    return newest_first(table, "posted_on").select("id", "motion", "formatted_date")
 
 
 def translated_by_id(spark: SparkSession, base: str) -> DataFrame:

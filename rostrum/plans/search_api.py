@@ -22,8 +22,9 @@ def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> D
 
 def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     """Six requests answered at once, each row tagged with its request."""
-    english = motions_table(spark, base)
-    vietnamese = vietnamese_table(spark, base)
+    searched = [*MOTION_SEARCH_FIELDS, "post_date"]
+    english = motions_table(spark, base, searched)
+    vietnamese = vietnamese_table(spark, base, searched)
     comps = competition_rows(spark, base)
     requests = [
         (f"motion/en/{ENGLISH_KEYWORD}", answer(english, "motion", ENGLISH_KEYWORD, "posted_on")),
