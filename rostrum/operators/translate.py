@@ -115,21 +115,16 @@ def translate_rows(
             F.count_if(F.col("translation").isNull()).alias("missed"),
         )
     found = looked.filter(F.col("translation").isNotNull())
-    texts = found.groupBy(key, "column_name", "element").agg(
-        F.array_sort(F.collect_list(F.struct("position", "translation"))).alias("_pieces")
+    # One regroup per row: every kept piece of the row, sorted by (column, element, position).
+    per_row = found.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("column_name", "element", "position", "translation"))).alias("_p")
     )
-    texts = texts.select(
-        key,
-        F.concat_ws(":", "column_name", F.col("element").cast("string")).alias("_slot"),
-        join_sentences(F.transform("_pieces", lambda p: p["translation"])).alias("_text"),
-    )
-    per_row = texts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_text"))).alias("_t"))
 
     joined = df.alias("d").join(per_row.alias("t"), F.col(f"d.{key}").eqNullSafe(F.col(f"t.{key}")), "left")
     out_cols = []
     for c in df.columns:
         if c in text_cols:
-            expr = F.coalesce(F.try_element_at(F.col("t._t"), F.lit(f"{c}:0")), F.lit(""))
+            expr = _joined_pieces(c, F.lit(0))
         elif c in array_cols:
             expr = F.transform(F.col(f"d.{c}"), _element_translation(c))
         else:
@@ -138,9 +133,15 @@ def translate_rows(
     return joined.select(*out_cols)
 
 
+def _joined_pieces(column: str, element: Column) -> Column:
+    """The translated pieces of one text of the row, joined; '' when there are none."""
+    pieces = F.filter(F.col("t._p"), lambda p: (p["column_name"] == F.lit(column)) & (p["element"] == element))
+    return F.coalesce(join_sentences(F.transform(pieces, lambda p: p["translation"])), F.lit(""))
+
+
 def _element_translation(column: str):
     def pick(x: Column, i: Column) -> Column:
-        return F.coalesce(F.try_element_at(F.col("t._t"), F.concat(F.lit(f"{column}:"), i.cast("string"))), F.lit(""))
+        return _joined_pieces(column, i)
 
     return pick
 

@@ -34,7 +34,7 @@ from rostrum.operators.translate import (
     translate_rows,
 )
 from rostrum.schemas import MOTION_FIELDS, MOTIONS
-from rostrum.session import table_root
+from rostrum.session import ensure_checkpoint_dir, table_root
 from rostrum.sources.sinks import write_overwrite
 from rostrum.sources.tables import read_input
 
@@ -137,8 +137,14 @@ def motions_table(spark: SparkSession, base: str, columns: list[str] | None = No
 
 
 def vietnamese_table(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
-    """The Vietnamese motion rows, derived lazily; ``columns`` as in ``motions_table``."""
-    return translated_motions(motions_table(spark, base, columns), read_input(spark, base, "translation_memory"))
+    """The Vietnamese motion rows; ``columns`` as in ``motions_table``.
+
+    The English rows are checkpointed first: translation reads them twice (sentences and the
+    copied columns), and the store aggregation behind them must run once.
+    """
+    ensure_checkpoint_dir(spark)
+    english = motions_table(spark, base, columns).checkpoint(eager=True)
+    return translated_motions(english, read_input(spark, base, "translation_memory"))
 
 
 def motion_store_of(spark: SparkSession, base: str) -> DataFrame:
@@ -250,7 +256,9 @@ def motion_detail_json(spark: SparkSession, base: str) -> DataFrame:
 def translate_motions(spark: SparkSession, base: str) -> DataFrame:
     """Build and write the Vietnamese motion table; logs how many sentences had no translation."""
     obs = Observation("translation")
-    table = translated_motions(motions_table(spark, base), read_input(spark, base, "translation_memory"), obs)
+    ensure_checkpoint_dir(spark)
+    english = motions_table(spark, base).checkpoint(eager=True)
+    table = translated_motions(english, read_input(spark, base, "translation_memory"), obs)
     snap = write_overwrite(table, f"{table_root(spark)}/motions_vi")
     log.info("translation: %s", obs.get)
     return spark.read.schema(MOTIONS).parquet(snap)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostrum.operators.search import COMPETITION_SEARCH_FIELDS, MOTION_SEARCH_FIELDS, newest_first, search
 from rostrum.plans.competitions import COMPETITION_KEYWORD, competition_rows
 from rostrum.plans.motions import ENGLISH_KEYWORD, VIETNAMESE_KEYWORD, motions_table, vietnamese_table
+from rostrum.session import ensure_checkpoint_dir
 
 
 def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> DataFrame:
@@ -23,9 +24,11 @@ def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> D
 def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     """Six requests answered at once, each row tagged with its request."""
     searched = [*MOTION_SEARCH_FIELDS, "post_date"]
-    english = motions_table(spark, base, searched)
+    ensure_checkpoint_dir(spark)
+    # Each table answers two requests; checkpointing it keeps its upstream work to one run.
+    english = motions_table(spark, base, searched).checkpoint(eager=True)
     vietnamese = vietnamese_table(spark, base, searched)
-    comps = competition_rows(spark, base)
+    comps = competition_rows(spark, base).checkpoint(eager=True)
     requests = [
         (f"motion/en/{ENGLISH_KEYWORD}", answer(english, "motion", ENGLISH_KEYWORD, "posted_on")),
         (f"motion/vi/{VIETNAMESE_KEYWORD}", answer(vietnamese, "motion", VIETNAMESE_KEYWORD, "posted_on")),
