@@ -26,7 +26,7 @@ from rostrum.operators.tagging import (
     remove_stop_words,
     tokenize,
 )
-from rostrum.session import table_root
+from rostrum.session import ensure_checkpoint_dir, table_root
 from rostrum.sources.sinks import write_overwrite
 from rostrum.sources.tables import read_input
 
@@ -229,6 +229,12 @@ def cleaned_listings(spark: SparkSession, base: str) -> DataFrame:
     return clean(raw_listings(spark, base))
 
 
+def cleaned_once(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned listings checkpointed once, for jobs that read them in several branches."""
+    ensure_checkpoint_dir(spark)
+    return cleaned_listings(spark, base).checkpoint(eager=True)
+
+
 def clean_listings(spark: SparkSession, base: str) -> DataFrame:
     """Scraped listings cleaned into typed, filled rows."""
     return cleaned_listings(spark, base)
@@ -252,7 +258,7 @@ def forward_fill_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_properties(spark: SparkSession, base: str) -> DataFrame:
     """The distinct properties advertised by cleaned listings; incomplete ones are quarantined."""
-    cleaned = cleaned_listings(spark, base)
+    cleaned = cleaned_once(spark, base)
     root = table_root(spark)
     write_overwrite(cleaned.filter(~property_complete(cleaned)), f"{root}/quarantine_properties")
     props = properties_from(cleaned)
@@ -264,7 +270,7 @@ def listing_properties(spark: SparkSession, base: str) -> DataFrame:
 
 def listing_posts(spark: SparkSession, base: str) -> DataFrame:
     """One typed post per listing id, pointing at its property; null-bearing posts quarantined."""
-    cleaned = cleaned_listings(spark, base)
+    cleaned = cleaned_once(spark, base)
     root = table_root(spark)
     cand = posts_candidates(cleaned)
     write_overwrite(cand.filter(any_null(POST_COLUMNS)), f"{root}/quarantine_posts")
@@ -327,7 +333,7 @@ def not_null_violations(spark: SparkSession, base: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, base: str) -> DataFrame:
     """Child rows of the listing tables whose parent is missing (normally none)."""
     phrases = read_input(spark, base, "amenity_phrases")
-    cleaned = cleaned_listings(spark, base)
+    cleaned = cleaned_once(spark, base)
     properties = properties_from(cleaned)
     posts = posts_from(cleaned)
     amenities = amenities_from(phrases)

@@ -27,7 +27,7 @@ def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # Each table answers two requests; checkpointing it keeps its upstream work to one run.
     english = motions_table(spark, base, searched).checkpoint(eager=True)
-    vietnamese = vietnamese_table(spark, base, searched)
+    vietnamese = vietnamese_table(spark, base, searched).checkpoint(eager=True)
     comps = competition_rows(spark, base).checkpoint(eager=True)
     requests = [
         (f"motion/en/{ENGLISH_KEYWORD}", answer(english, "motion", ENGLISH_KEYWORD, "posted_on")),
