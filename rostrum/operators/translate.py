@@ -8,6 +8,9 @@ out as one long table, looked up with a single join, and regrouped per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -149,3 +152,27 @@ def _element_translation(column: str):
 def missing_sentences(sentences: DataFrame, lookup: DataFrame) -> DataFrame:
     """Sentence occurrences the lookup cannot translate."""
     return sentences.join(lookup.select("sentence"), on="sentence", how="left_anti")
+
+
+def backfill_memory(
+    memory: DataFrame,
+    missing: DataFrame,
+    backend: Callable[[pd.Series], pd.Series],
+    target: str = "vi",
+) -> DataFrame:
+    """The translation memory plus machine translations of the ``missing`` sentences.
+
+    Each distinct missing sentence is translated once by ``backend`` (a function from a pandas
+    Series of sentences to a Series of translations, e.g. a model loaded once per Python
+    worker), in Arrow batches spread over the cluster.  A null translation marks a failure and
+    is kept as such, so the sentence stays a miss.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = backend(batch["sentence"])
+            yield pd.DataFrame({"target": target, "sentence": batch["sentence"], "translation": out})
+
+    distinct = missing.select("sentence").filter(F.col("sentence").isNotNull()).distinct()
+    fresh = distinct.mapInPandas(run, "target string, sentence string, translation string")
+    return memory.select("target", "sentence", "translation").unionByName(fresh)

@@ -5,6 +5,9 @@ Vietnamese table translated through the sentence memory, and the queries served
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ from rostrum.operators.search import (
 from rostrum.operators.translate import (
     ARRAY_COLUMNS,
     TEXT_COLUMNS,
+    backfill_memory,
     lookup_sentences,
     memory_lookup,
     missing_sentences,
@@ -335,3 +339,19 @@ def translated_by_id(spark: SparkSession, base: str) -> DataFrame:
     """Vietnamese motion details for a batch of requested ids."""
     vi = vietnamese_table(spark, base)
     return rows_by_ids(vi, requested_ids(vi, [1]), DETAIL_COLUMNS)
+
+
+def machine_translate_misses(
+    spark: SparkSession, base: str, backend: Callable[[pd.Series], pd.Series], memory_table: str | None = None
+) -> DataFrame:
+    """Translate the sentences the memory lacks with ``backend`` and write the extended memory.
+
+    ``backend`` is the machine translation model (Series of sentences -> Series of
+    translations).  Returns the new memory, read back from its snapshot.
+    """
+    memory = read_input(spark, base, "translation_memory")
+    sentences = sentence_table(motions_table(spark, base, TRANSLATED))
+    missing = missing_sentences(sentences, memory_lookup(memory))
+    extended = backfill_memory(memory, missing, backend)
+    snap = write_overwrite(extended, memory_table or f"{table_root(spark)}/translation_memory")
+    return spark.read.parquet(snap)

@@ -56,3 +56,17 @@ def test_refresh_tables_share_ids(spark, sf001):
     en = motions.motions_table(spark, sf001)
     assert _same_rows(vi.select("id"), en.select("id"))
     assert _same_rows(vi, motions.vietnamese_table(spark, sf001).select(*vi.columns))
+
+
+def test_backfilled_memory_translates_every_sentence(spark, sf001):
+    # A made-up backend for the test: it marks each sentence instead of translating it.
+    def backend(s):
+        return "[vi] " + s
+
+    memory = motions.machine_translate_misses(spark, sf001, backend)
+    from rostrum.operators.translate import memory_lookup, missing_sentences, sentence_table
+
+    sentences = sentence_table(motions.motions_table(spark, sf001))
+    assert missing_sentences(sentences, memory_lookup(memory)).isEmpty()
+    added = memory.filter(F.col("translation").startswith("[vi] "))
+    assert added.count() == added.select("sentence").distinct().count() > 0
