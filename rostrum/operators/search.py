@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,26 @@ MOTION_SEARCH_FIELDS = ["motion", "topic_name", "post_type", "describe"]
 COMPETITION_SEARCH_FIELDS = ["motion", "infoslide", "country", "city", "level", "region", "round"]
 
 
-def keyword_filter(fields: list[str], keyword: str) -> Column:
+def like_pattern(keyword: str) -> str:
+    """``%keyword%`` for a case-insensitive LIKE, keeping ``%`` and ``_`` in the keyword as
+    wildcards and dropping a backslash before an ordinary character."""
+    kept = re.sub(r"\\(?![%_\\])", "", keyword)
+    return f"%{kept}%"
+
+
+def keyword_filter(fields: list[str], keyword: str, wildcards: bool = False) -> Column:
     """True when any field contains ``keyword`` ignoring case; arrays are never searched.
 
-    The keyword is matched literally (no wildcards); an empty keyword matches every row with a
-    non-null searched field.
+    By default the keyword is matched literally; ``wildcards=True`` gives SQL ``ILIKE``
+    semantics, where ``%`` and ``_`` in the keyword match any run or any one character.  An
+    empty keyword matches every row with a non-null searched field.
     """
     cond = None
     for f in fields:
-        c = lower_contains(F.col(f), keyword)
+        if wildcards:
+            c = F.coalesce(F.col(f).ilike(like_pattern(keyword)), F.lit(False))
+        else:
+            c = lower_contains(F.col(f), keyword)
         cond = c if cond is None else cond | c
     return cond
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Vietnamese function words dropped before forming n-grams.
@@ -66,3 +66,8 @@ def phrases_in_trigrams(tokens: Column, phrases: Column) -> Column:
         return (F.size(tokens) >= 3) & (spaces <= 2) & F.contains(text, lp)
 
     return F.array_sort(F.array_distinct(F.filter(phrases, found)))
+
+
+def dictionary_table(spark: SparkSession, mapping: dict[str, list[str]]) -> DataFrame:
+    """A category -> phrases mapping as the ``(category, phrases)`` dictionary table."""
+    return spark.createDataFrame(list(mapping.items()), "category string, phrases array<string>")

@@ -100,13 +100,15 @@ def translate_rows(
     text_cols: list[str] | None = None,
     array_cols: list[str] | None = None,
     observation: Observation | None = None,
+    on_missing: str = "drop",
 ) -> DataFrame:
     """Replace the text and array columns of ``df`` by their sentence-by-sentence translation.
 
     Null or '' text gives ''; an array keeps its length and order (a null element gives ''),
     a null array stays null and [] stays [].  Other columns are copied.  ``key`` must identify
-    rows (null-safe).  When ``observation`` is given it records ``sentences`` and ``missed``
-    (sentences with no translation) once an action runs.
+    rows (null-safe).  A sentence the memory cannot translate is dropped, or kept untranslated
+    with ``on_missing="keep"``.  When ``observation`` is given it records ``sentences`` and
+    ``missed`` (sentences with no translation) once an action runs.
     """
     text_cols = TEXT_COLUMNS if text_cols is None else text_cols
     array_cols = ARRAY_COLUMNS if array_cols is None else array_cols
@@ -117,7 +119,12 @@ def translate_rows(
             F.count(F.lit(1)).alias("sentences"),
             F.count_if(F.col("translation").isNull()).alias("missed"),
         )
-    found = looked.filter(F.col("translation").isNotNull())
+    if on_missing == "keep":
+        found = looked.withColumn("translation", F.coalesce(F.col("translation"), F.col("sentence")))
+    elif on_missing == "drop":
+        found = looked.filter(F.col("translation").isNotNull())
+    else:
+        raise ValueError(f"on_missing must be 'drop' or 'keep', not {on_missing!r}")
     # One regroup per row: every kept piece of the row, sorted by (column, element, position).
     per_row = found.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("column_name", "element", "position", "translation"))).alias("_p")

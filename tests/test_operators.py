@@ -196,3 +196,43 @@ def test_url_canonical_form_and_host(spark):
     assert rows[1].c == "https://a.x.example/p"
     assert rows[2].c is None and rows[2].h is None
     assert rows[3].h == "badx.example"
+
+
+def test_translation_can_keep_missing_sentences(spark):
+    rows = spark.createDataFrame([(1, "A. B. C.")], "id long, motion string")
+    memory = spark.createDataFrame([("vi", "A", "a"), ("vi", "C", "c")], "target string, sentence string, translation string")
+    out = translate_rows(rows, memory, text_cols=["motion"], array_cols=[], on_missing="keep").collect()
+    assert out[0].motion == "a. B. c"
+
+
+def test_wildcard_search_and_dictionary_table(spark):
+    from rostrum.operators.tagging import dictionary_table
+
+    df = spark.createDataFrame([(1, "ABC"), (2, "a_c"), (3, None)], "id long, motion string")
+    assert [r.id for r in df.filter(keyword_filter(["motion"], "a_c", wildcards=True)).collect()] == [1, 2]
+    assert [r.id for r in df.filter(keyword_filter(["motion"], "a_c")).collect()] == [2]
+    table = dictionary_table(spark, {"Tiện ích": ["wifi", "thang máy"]}).collect()
+    assert [(r.category, r.phrases) for r in table] == [("Tiện ích", ["wifi", "thang máy"])]
+
+
+def test_html_files_reader(spark):
+    import tempfile
+    from pathlib import Path
+
+    from rostrum.sources.tables import read_html_files
+
+    folder = Path(tempfile.mkdtemp(prefix="pages-"))
+    # Made-up page for the test.
+    (folder / "a.html").write_text('<h1 class="blog-post__title">T</h1>', encoding="utf-8")
+    rows = read_html_files(spark, str(folder)).collect()
+    assert len(rows) == 1 and rows[0].status == 200 and rows[0].url.endswith("a.html")
+    assert parse_page(rows[0].url, rows[0].html)["motion"] == "T"
+
+
+def test_malformed_feed_page_fails_the_load(spark):
+    import pytest
+
+    # A made-up broken page body for the test.
+    pages = spark.createDataFrame([(1, '{"motions": [{"Motion": "m"}]}'), (2, '{"motions": [')], "page_number long, body string")
+    with pytest.raises(Exception):
+        explode_records(pages_before_first_empty(parse_pages(pages))).collect()
