@@ -179,10 +179,10 @@ def test_pagination_and_links():
         '<div class="card-horizontal__container"><a href="//static.x.example/a#f">A</a><a>no href</a></div>'
     )
     parsed = parse_page("https://www.x.example/topics/a?page=1", page)
-    assert (parsed["current_page"], parsed["last_page"]) == (1, 7)
+    assert (parsed["active_text"], parsed["last_anchor_text"]) == ("1", "7")
     assert [link["dst_url"] for link in parsed["links"]] == ["https://static.x.example/a#f"]
     bare = parse_page("https://www.x.example/topics/a", "<p>nothing</p>")
-    assert (bare["current_page"], bare["last_page"]) == (1, 1)
+    assert (bare["active_text"], bare["last_anchor_text"]) == (None, None)
 
 
 def test_url_canonical_form_and_host(spark):
@@ -236,3 +236,32 @@ def test_malformed_feed_page_fails_the_load(spark):
     pages = spark.createDataFrame([(1, '{"motions": [{"Motion": "m"}]}'), (2, '{"motions": [')], "page_number long, body string")
     with pytest.raises(Exception):
         explode_records(pages_before_first_empty(parse_pages(pages))).collect()
+
+
+
+def test_pagination_numbers_from_anchor_texts(spark):
+    from rostrum.plans.crawl import next_pages, pagination
+
+    parsed = spark.createDataFrame(
+        [(1, "https://x.example/topics/a?page=1#top", "1", "7"), (2, "https://x.example/topics/b", None, None),
+         (3, "https://x.example/topics/c", "p. 3", "x"), (4, "https://x.example/motions/d", "1", "9")],
+        "page_id long, url string, active_text string, last_anchor_text string",
+    )
+    state = {r.page_id: (r.current_page, r.last_page) for r in pagination(parsed).collect()}
+    assert state == {1: (1, 7), 2: (1, 1), 3: (3, 1)}
+    nexts = {r.page_id: r.next_url for r in next_pages(pagination(parsed)).collect()}
+    assert nexts == {1: "https://x.example/topics/a?page=2"}
+
+
+def test_document_reader_json_lines(spark):
+    import tempfile
+    from pathlib import Path
+
+    from rostrum.schemas import RAW_MOTIONS
+    from rostrum.sources.tables import read_documents
+
+    folder = Path(tempfile.mkdtemp(prefix="docs-"))
+    # Made-up records for the test.
+    (folder / "part.json").write_text('{"seq": 1, "motion": "m", "points_for": ["a"]}\n{"seq": 2}\n', encoding="utf-8")
+    rows = read_documents(spark, str(folder), RAW_MOTIONS, fmt="json").orderBy("seq").collect()
+    assert [(r.seq, r.motion, r.points_for) for r in rows] == [(1, "m", ["a"]), (2, None, None)]
