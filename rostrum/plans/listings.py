@@ -90,9 +90,9 @@ def clean(raw: DataFrame) -> DataFrame:
         remove_words(F.col("district"), DISTRICT_PREFIXES).alias("district"),
         "city",
         scaled_amount(F.col("rental_price")).alias("rental_price"),
-        first_integer(F.col("room_area")).cast("int").alias("room_area"),
-        first_integer(F.col("bedrooms")).cast("int").alias("bedrooms"),
-        first_integer(F.col("toilets")).cast("int").alias("toilets"),
+        first_integer(F.col("room_area")).try_cast("int").alias("room_area"),
+        first_integer(F.col("bedrooms")).try_cast("int").alias("bedrooms"),
+        first_integer(F.col("toilets")).try_cast("int").alias("toilets"),
         "poster", "type_listing", "views", "content",
     )
     df = forward_fill(df, ["bedrooms", "toilets"], order="seq")
