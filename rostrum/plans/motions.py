@@ -209,6 +209,35 @@ def motion_variants(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def motion_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """How each stored motion changed across re-crawls: crawls, distinct describe texts,
+    distinct argument lists (order counts), and the first and last arrival.
+
+    Keys crawled more than once only.  The records are first collapsed per (key, describe,
+    arguments) map-side, so a motion crawled very often is a handful of rows before the
+    per-key totals.
+    """
+    raw = raw_motions(spark, base)
+    versions = raw.groupBy("motion", "describe", "points_for", "points_against").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min("crawled_at").alias("first_crawled_at"),
+        F.max("crawled_at").alias("last_crawled_at"),
+    )
+    per_key = versions.groupBy("motion").agg(
+        F.sum("n").alias("crawls"),
+        # A null describe is a version of its own; count_distinct alone would skip it.
+        (F.count_distinct("describe") + F.max(F.col("describe").isNull().cast("long"))).alias("describe_versions"),
+        F.count_distinct(F.struct("points_for", "points_against")).alias("argument_versions"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.min("first_crawled_at").alias("first_crawled_at"),
+        F.max("last_crawled_at").alias("last_crawled_at"),
+    )
+    return per_key.filter(F.col("crawls") >= 2)
+
+
 def motions_per_topic(spark: SparkSession, base: str) -> DataFrame:
     """Motions per trimmed topic, how many are dated, and the latest date."""
     return motions_table(spark, base, ["topic_name", "post_date"]).groupBy("topic_name").agg(
