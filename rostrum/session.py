@@ -8,6 +8,7 @@ when that setting is absent (a laptop or a test) do we create a private folder a
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -112,3 +113,13 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself (callers pass only paths they wrote)."""
+    if is_local_path(path):
+        shutil.rmtree(local_path(path), ignore_errors=True)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rostrum.operators.dedup import latest_per_key
-from rostrum.session import list_dirs, path_exists
+from rostrum.session import list_dirs, path_exists, remove_dir
 
 SNAPSHOT_PREFIX = "v="
 
@@ -51,13 +52,35 @@ def read_table(spark: SparkSession, table: str, schema: StructType | None = None
     return reader.parquet(*parts)
 
 
-def write_overwrite(df: DataFrame, table: str) -> str:
+class OwnSnapshots:
+    """Snapshots written by this process, pruned to the newest ``keep`` per table.
+
+    A long-running stream writes one snapshot per micro-batch; keeping the last two bounds the
+    storage while a reader of the previous snapshot can still finish.  Only snapshots recorded
+    here (written by this process in this run) are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, keep: int = 2):
+        self.spark = spark
+        self.keep = keep
+        self.written: dict[str, list[str]] = defaultdict(list)
+
+    def record(self, table: str, snapshot: str) -> None:
+        mine = self.written[table]
+        mine.append(snapshot)
+        while len(mine) > self.keep:
+            remove_dir(self.spark, mine.pop(0))
+
+
+def write_overwrite(df: DataFrame, table: str, retention: OwnSnapshots | None = None) -> str:
     """Replace ``table`` whole with ``df``; returns the new snapshot folder.
 
     Any failure propagates to the caller, so a failed write fails the job.
     """
     target = f"{table}/{SNAPSHOT_PREFIX}{_stamp()}"
     df.write.mode("errorifexists").parquet(target)
+    if retention is not None:
+        retention.record(table, target)
     return target
 
 
@@ -78,6 +101,7 @@ def upsert(
     key: list[str],
     order: str,
     schema: StructType | None = None,
+    retention: OwnSnapshots | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into ``table`` by ``key``: per key, the row with the largest ``order`` wins.
 
@@ -88,6 +112,6 @@ def upsert(
     current = read_table(spark, table, schema)
     merged_input = updates if current is None else current.unionByName(updates.select(*current.columns))
     merged = latest_per_key(merged_input, key, order)
-    snap = write_overwrite(merged, table)
+    snap = write_overwrite(merged, table, retention)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(snap)

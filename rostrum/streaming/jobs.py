@@ -19,7 +19,7 @@ from rostrum.plans.crawl import detail_records_fetched
 from rostrum.plans.motions import clean_motions, translated_motions
 from rostrum.schemas import COMPETITIONS, MOTION_FIELDS, MOTIONS, RAW_LISTINGS, RAW_MOTIONS
 from rostrum.session import fresh_dir
-from rostrum.sources.sinks import read_table, upsert, write_overwrite
+from rostrum.sources.sinks import OwnSnapshots, read_table, upsert, write_overwrite
 from rostrum.sources.tables import read_input, stream_input
 
 FEED_RECORD_SCHEMA = "page_number bigint, position int, " + ", ".join(
@@ -44,9 +44,10 @@ def stream_upsert(
     """Merge each micro-batch into ``table``: per key the row with the largest ``order`` wins,
     whichever batch brings it; late and replayed rows never replace newer ones."""
     schema = stream.schema
+    retention = OwnSnapshots(stream.sparkSession)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, table, key, order, schema)
+        upsert(batch.sparkSession, batch, table, key, order, schema, retention)
 
     return _start(stream, handle, checkpoint, available_now)
 
@@ -85,6 +86,8 @@ def stream_feed(stream: DataFrame, table: str, state: str, checkpoint: str, avai
     the batch load of the whole feed.  Replays add nothing twice.
     """
 
+    retention = OwnSnapshots(stream.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_feed_pages(batch).persist()
@@ -100,9 +103,9 @@ def stream_feed(stream: DataFrame, table: str, state: str, checkpoint: str, avai
         merged = merged.dropDuplicates(["page_number", "position"])
         if cut is not None:
             merged = merged.filter(F.col("page_number") < F.lit(cut))
-        write_overwrite(merged, table)
+        write_overwrite(merged, table, retention)
         if cut is not None and cut != prior_cut:
-            write_overwrite(spark.createDataFrame([(cut,)], "first_empty bigint"), state)
+            write_overwrite(spark.createDataFrame([(cut,)], "first_empty bigint"), state, retention)
         parsed.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
@@ -140,35 +143,37 @@ def stream_refresh(
     row keeps its id) in the English and Vietnamese tables.
     """
 
+    retention = OwnSnapshots(stream.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        merged = upsert(spark, batch, store, ["motion"], "seq", RAW_MOTIONS)
+        merged = upsert(spark, batch, store, ["motion"], "seq", RAW_MOTIONS, retention)
         winners = merged.join(
             batch.select("motion", "seq"),
             merged["motion"].eqNullSafe(batch["motion"]) & (merged["seq"] == batch["seq"]),
             "left_semi",
         )
         changed_en = clean_motions(winners)
-        _replace_rows(spark, english, changed_en)
+        _replace_rows(spark, english, changed_en, retention)
         en_now = read_table(spark, english, MOTIONS)
         changed_ids = changed_en.select("id")
         changed_rows = en_now.join(changed_ids, en_now["id"].eqNullSafe(changed_ids["id"]), "left_semi")
-        _replace_rows(spark, vietnamese, translated_motions(changed_rows, memory))
+        _replace_rows(spark, vietnamese, translated_motions(changed_rows, memory), retention)
         batch.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
 
 
-def _replace_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
+def _replace_rows(spark: SparkSession, table: str, rows: DataFrame, retention: OwnSnapshots) -> None:
     """Replace the rows of ``table`` that share an id (null-safe) with ``rows``."""
     current = read_table(spark, table, MOTIONS)
     if current is None:
-        write_overwrite(rows.select(*MOTIONS.fieldNames()), table)
+        write_overwrite(rows.select(*MOTIONS.fieldNames()), table, retention)
         return
     ids = rows.select(F.col("id").alias("_id"))
     kept = current.join(ids, current["id"].eqNullSafe(ids["_id"]), "left_anti")
-    write_overwrite(kept.unionByName(rows.select(*MOTIONS.fieldNames())), table)
+    write_overwrite(kept.unionByName(rows.select(*MOTIONS.fieldNames())), table, retention)
 
 
 def stream_refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -192,12 +197,16 @@ def stream_refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
 def stream_crawl(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Extract detail records from arriving pages and upsert them by motion (later page wins)."""
 
+    retention = OwnSnapshots(stream.sparkSession)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = detail_records_fetched(parse_pages(batch))
         rows = records.select(
             F.col("page_id").alias("seq"), F.col("fetched_at").alias("crawled_at"), *MOTION_FIELDS
         )
-        upsert(batch.sparkSession, latest_per_key(rows, ["motion"], "seq"), table, ["motion"], "seq", RAW_MOTIONS)
+        upsert(
+            batch.sparkSession, latest_per_key(rows, ["motion"], "seq"), table, ["motion"], "seq", RAW_MOTIONS, retention
+        )
 
     return _start(stream, handle, checkpoint, available_now)
 
