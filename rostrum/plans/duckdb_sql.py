@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state, over the raw
+"""DuckDB SQL stating the result of the queries that plain SQL can express, over the raw
 tables registered as views under their names.  The tests compare each Spark query with it.
 """
 
@@ -97,7 +97,7 @@ FROM raw_listings
 WINDOW w AS (PARTITION BY post_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
-REFERENCE_SQL = {
+DUCKDB_SQL = {
     "upsert_motion_store": UPSERT_MOTION_STORE_SQL,
     "build_motions": BUILD_MOTIONS_SQL,
     "raw_row_count": RAW_ROW_COUNT_SQL,

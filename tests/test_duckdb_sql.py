@@ -1,4 +1,4 @@
-"""Each query that has reference SQL must return the same rows as DuckDB over the same tables."""
+"""Each query that has DuckDB SQL must return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from rostrum.plans import listings, motions
-from rostrum.plans.reference_sql import REFERENCE_SQL
+from rostrum.plans.duckdb_sql import DUCKDB_SQL
 
 TABLES = ["raw_motions", "raw_listings", "translation_memory", "feed_pages", "crawled_pages"]
 QUERIES = {
@@ -52,8 +52,8 @@ def duck(base: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_duckdb_sql(spark, data_root, name, folder):
     base = f"{data_root}/{folder}"
     got = QUERIES[name](spark, base)
-    expected = duck(base, REFERENCE_SQL[name])
+    expected = duck(base, DUCKDB_SQL[name])
     assert _rows([tuple(r) for r in got.collect()]) == _rows(expected)
