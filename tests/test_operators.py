@@ -265,3 +265,26 @@ def test_document_reader_json_lines(spark):
     (folder / "part.json").write_text('{"seq": 1, "motion": "m", "points_for": ["a"]}\n{"seq": 2}\n', encoding="utf-8")
     rows = read_documents(spark, str(folder), RAW_MOTIONS, fmt="json").orderBy("seq").collect()
     assert [(r.seq, r.motion, r.points_for) for r in rows] == [(1, "m", ["a"]), (2, None, None)]
+
+
+def _serialise(el) -> str:
+    out = ""
+    for c in el.children:
+        out += c if isinstance(c, str) else f"<{c.tag}>{_serialise(c)}</{c.tag}>"
+    return out
+
+
+def test_tree_builder_follows_html5_misnesting_rules():
+    cases = {
+        "<b>1<p>2</b>3</p>": "<b>1</b><p><b>2</b>3</p>",
+        "<a>1<p>2</a>3</p>": "<a>1</a><p><a>2</a>3</p>",
+        "<p><b><i>x</p>y": "<p><b><i>x</i></b></p><b><i>y</i></b>",
+        "<b>1<i>2</b>3</i>4": "<b>1<i>2</i></b><i>3</i>4",
+        "<ul><li>a<li>b</ul>c": "<ul><li>a</li><li>b</li></ul>c",
+        "<p>a<div>b</div>c": "<p>a</p><div>b</div>c",
+        "<p>a</p></p>b": "<p>a</p><p></p>b",
+        "<h1>a<h2>b</h1>c": "<h1>a</h1><h2>b</h2>c",
+        "a<br>b</br>c": "a<br></br>b<br></br>c",
+    }
+    for markup, tree in cases.items():
+        assert _serialise(parse_html(markup)) == tree, markup
