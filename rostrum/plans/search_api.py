@@ -21,6 +21,21 @@ def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> D
     return search(table, fields, keyword, date_col)
 
 
+def search_endpoint(
+    spark: SparkSession, base: str, keyword: str | None = None, lang: str = "vi", kind: str = "motion"
+) -> DataFrame:
+    """One search request as the web service answers it: ``kind`` 'motion' searches the English
+    (``lang`` 'en') or Vietnamese table, 'competition' the competition table (``lang`` ignored);
+    no keyword means the newest six rows.  Returns up to six ``(id, motion)`` rows."""
+    searched = [*MOTION_SEARCH_FIELDS, "post_date"]
+    if kind == "competition":
+        return answer(competition_rows(spark, base), "competition", keyword, "date")
+    if kind != "motion":
+        raise ValueError(f"unknown kind {kind!r}")
+    table = motions_table(spark, base, searched) if lang == "en" else vietnamese_table(spark, base, searched)
+    return answer(table, "motion", keyword, "posted_on")
+
+
 def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     """Six requests answered at once, each row tagged with its request."""
     searched = [*MOTION_SEARCH_FIELDS, "post_date"]

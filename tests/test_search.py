@@ -72,3 +72,16 @@ def test_detail_json(spark, data_root, folder):
     for i, doc in got_c.items():
         assert doc["types"] == (comps[i]["types"] if comps[i]["types"] is not None else [])
         assert "date" not in doc and "adjudicators" not in doc
+
+
+def test_single_requests_match_dispatch(spark, sf001):
+    both = {}
+    for r in search_api.search_dispatch(spark, sf001).collect():
+        both.setdefault(r.request, set()).add((r.id, r.motion))
+    single = {
+        "motion/en/ZOO": search_api.search_endpoint(spark, sf001, "ZOO", "en"),
+        "motion/vi/none": search_api.search_endpoint(spark, sf001, None, "vi"),
+        "competition/novice": search_api.search_endpoint(spark, sf001, "novice", "en", "competition"),
+    }
+    for request, df in single.items():
+        assert {(r.id, r.motion) for r in df.collect()} == both.get(request, set())
