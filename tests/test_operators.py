@@ -95,7 +95,7 @@ def test_forward_fill_across_partitions_and_keys(spark):
     df = spark.createDataFrame(rows, "seq long, post string, v long").repartition(5)
     glob = {r.seq: r.v for r in forward_fill(df, ["v"], "seq", buckets=4).collect()}
     assert [glob[i] for i in range(10)] == [None, 2, 2, 2, 5, 5, 5, 7, 7, 7]
-    per = {r.seq: r.v for r in forward_fill(df, ["v"], "seq", partition=["post"], buckets=3).collect()}
+    per = {r.seq: r.v for r in forward_fill(df, ["v"], "seq", partition=["post"], buckets=3, hot_key_rows=2).collect()}
     # post q holds seqs 0,2,4,6,8 with values None, None, 5, None, None
     assert [per[i] for i in (0, 2, 4, 6, 8)] == [None, None, 5, 5, 5]
     assert [per[i] for i in (1, 3, 5, 7, 9)] == [2, 2, 2, 7, 7]

@@ -49,6 +49,6 @@ def test_forward_fill_has_no_global_window_over_rows(spark, sf001):
     df = listings.forward_fill_listings(spark, sf001)
     df.collect()
     plan = plan_of(df)
-    # Every window is partitioned: the row-level one by (post, bucket), the carry by post.
+    # Every window is partitioned by post (keys this small never take the bucketed path).
     assert "Window [" in plan
     assert "hashpartitioning(post_id" in plan

@@ -53,6 +53,9 @@ def test_forward_fill_matches_sequential(spark, rows, gaps, buckets, parts):
     df = spark.createDataFrame(data, "seq long, k string, v int").repartition(parts)
     glob = {r.seq: r.v for r in forward_fill(df, ["v"], "seq", buckets=buckets).collect()}
     per = {r.seq: r.v for r in forward_fill(df, ["v"], "seq", partition=["k"], buckets=buckets).collect()}
+    # A tiny hot-key threshold sends the larger keys down the bucketed path.
+    split = forward_fill(df, ["v"], "seq", partition=["k"], buckets=buckets, hot_key_rows=len(data) // 3)
+    assert {r.seq: r.v for r in split.collect()} == per
     last_all, last_key = None, {}
     for seq, k, v in data:
         want_all = v if v is not None else last_all
