@@ -34,6 +34,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rostr
     )
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a remote (Spark Connect) session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, snapshots and checkpoints.
 
@@ -43,25 +51,40 @@ def work_dir(spark: SparkSession) -> str:
     conf = spark.conf.get(WORK_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
-    sc = spark.sparkContext
-    existing = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    sc = _context(spark)
+    existing = sc.getCheckpointDir() if sc is not None else None
     if existing:
         return existing.rstrip("/")
     local = tempfile.mkdtemp(prefix="rostrum-work-")
     spark.conf.set(WORK_DIR_CONF, local)
-    sc.setCheckpointDir(local)
+    if sc is not None:
+        sc.setCheckpointDir(local)
     return local
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
     root = work_dir(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 
 
+def task_slots(spark: SparkSession) -> int | None:
+    """How many tasks the cluster runs at once, when the session can tell."""
+    sc = _context(spark)
+    return sc.defaultParallelism if sc is not None else None
+
+
+def partition_count(df) -> int | None:
+    """Partitions of ``df``'s physical plan, when the session can tell without running it."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def table_root(spark: SparkSession) -> str:
     """Folder under the work dir that holds the serving tables written by the jobs."""
     return f"{work_dir(spark)}/tables"
