@@ -60,3 +60,19 @@ def with_serial_id(
 def prefixed_id(c: Column, prefix: str, offset: int = 0) -> Column:
     """``prefix`` followed by ``c + offset`` in decimal, e.g. ``AM1000``."""
     return F.concat(F.lit(prefix), (c + F.lit(offset)).cast("string"))
+
+
+def attach_entity_id(df: DataFrame, entities: DataFrame, on: list[str], id_col: str) -> DataFrame:
+    """Every row of ``df`` with the ``id_col`` of the entity whose ``on`` columns equal its own.
+
+    Null-safe on every column (arrays compare by length, order and elements), so a null on both
+    sides still matches; rows with no entity get a null id.  ``entities`` must be unique on
+    ``on``.
+    """
+    renamed = entities.select(*[F.col(c).alias(f"_e_{c}") for c in on], F.col(id_col).alias(f"_e_{id_col}"))
+    cond = None
+    for c in on:
+        x = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+        cond = x if cond is None else cond & x
+    joined = df.join(renamed, cond, "left")
+    return joined.select(*df.columns, F.col(f"_e_{id_col}").alias(id_col))

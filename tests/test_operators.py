@@ -288,3 +288,17 @@ def test_tree_builder_follows_html5_misnesting_rules():
     }
     for markup, tree in cases.items():
         assert _serialise(parse_html(markup)) == tree, markup
+
+
+def test_attach_entity_id_matches_nulls_and_arrays(spark):
+    from rostrum.operators.keys import attach_entity_id
+
+    rows = spark.createDataFrame(
+        [(1, "a", None, ["x"]), (2, "b", "w", ["x", "y"]), (3, "c", "w", ["y", "x"])],
+        "seq long, addr string, ward string, tags array<string>",
+    )
+    entities = spark.createDataFrame(
+        [("P1", "a", None, ["x"]), ("P2", "b", "w", ["x", "y"])], "house_id string, addr string, ward string, tags array<string>"
+    )
+    got = {r.seq: r.house_id for r in attach_entity_id(rows, entities, ["addr", "ward", "tags"], "house_id").collect()}
+    assert got == {1: "P1", 2: "P2", 3: None}
