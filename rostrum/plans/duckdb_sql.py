@@ -73,6 +73,19 @@ FROM ({BUILD_MOTIONS_SQL})
 GROUP BY topic_name
 """
 
+MOTION_BY_ID_SQL = f"""
+SELECT id, motion, topic_name, post_type, "describe", formatted_date, points_for, points_against, bibliography
+FROM ({BUILD_MOTIONS_SQL})
+WHERE id IS NOT NULL AND (id % 7 = 0 OR id = 1)
+"""
+
+DUPLICATE_MOTION_IDS_SQL = f"""
+SELECT id, count(*) AS rows FROM ({BUILD_MOTIONS_SQL})
+WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(*) >= 2
+"""
+
 DUPLICATE_LISTING_KEYS_SQL = """
 SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
 FROM raw_listings
@@ -106,6 +119,8 @@ DUCKDB_SQL = {
     "latest_motions_text_order": LATEST_MOTIONS_TEXT_ORDER_SQL,
     "search_motions": SEARCH_MOTIONS_SQL,
     "motions_per_topic": MOTIONS_PER_TOPIC_SQL,
+    "motion_by_id": MOTION_BY_ID_SQL,
+    "duplicate_motion_ids": DUPLICATE_MOTION_IDS_SQL,
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
     "require_listing_fields": REQUIRE_LISTING_FIELDS_SQL,
     "fill_street_from_address": FILL_STREET_FROM_ADDRESS_SQL,
