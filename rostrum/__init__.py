@@ -9,5 +9,3 @@ Layout:
 - ``plans``     the named jobs and queries built from the operators
 - ``streaming`` Structured Streaming versions of the upsert and refresh jobs
 """
-
-__all__ = ["session"]

@@ -64,6 +64,15 @@ DETAIL_ARRAYS = ["points_for", "points_against", "bibliography"]
 TRANSLATED = ["motion", "topic_name", "post_type", "describe", "points_for", "points_against"]
 
 
+def observed(obs: Observation) -> dict:
+    """The metrics an observation collected, or {} when the observed plan produced none (for
+    example when its input was empty)."""
+    try:
+        return obs.get
+    except Exception:
+        return {}
+
+
 # ---------------------------------------------------------------------------------------------
 # Transformations (lazy, no I/O)
 # ---------------------------------------------------------------------------------------------
@@ -293,7 +302,7 @@ def translate_motions(spark: SparkSession, base: str) -> DataFrame:
     english = motions_table(spark, base).checkpoint(eager=True)
     table = translated_motions(english, read_input(spark, base, "translation_memory"), obs)
     snap = write_overwrite(table, f"{table_root(spark)}/motions_vi")
-    log.info("translation: %s", obs.get)
+    log.info("translation: %s", observed(obs))
     return spark.read.schema(MOTIONS).parquet(snap)
 
 
@@ -303,12 +312,12 @@ def refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
     read_obs = Observation("raw_read")
     raw = raw_motions(spark, base).observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     english_snap = write_overwrite(motions_from_raw(raw), f"{table_root(spark)}/motions")
-    log.info("raw motions read: %s", read_obs.get)
+    log.info("raw motions read: %s", observed(read_obs))
     english = spark.read.schema(MOTIONS).parquet(english_snap)
     tr_obs = Observation("translation")
     vi = translated_motions(english, read_input(spark, base, "translation_memory"), tr_obs)
     vi_snap = write_overwrite(vi, f"{table_root(spark)}/motions_vi")
-    log.info("translation: %s", tr_obs.get)
+    log.info("translation: %s", observed(tr_obs))
     return spark.read.schema(MOTIONS).parquet(vi_snap)
 
 

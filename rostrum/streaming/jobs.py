@@ -59,7 +59,8 @@ def run_stream_upsert(
     query = stream_upsert(stream_input(spark, base, name, files_per_batch), f"{run}/table", key, order, f"{run}/checkpoint")
     query.awaitTermination()
     schema = RAW_MOTIONS if name == "raw_motions" else RAW_LISTINGS
-    return read_table(spark, f"{run}/table", schema)
+    table = read_table(spark, f"{run}/table", schema)
+    return table if table is not None else spark.createDataFrame([], schema)
 
 
 def stream_upsert_motions(spark: SparkSession, base: str) -> DataFrame:
@@ -186,7 +187,8 @@ def stream_refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
         f"{run}/checkpoint",
     )
     query.awaitTermination()
-    return read_table(spark, f"{run}/motions_vi", MOTIONS)
+    table = read_table(spark, f"{run}/motions_vi", MOTIONS)
+    return table if table is not None else spark.createDataFrame([], MOTIONS)
 
 
 # ---------------------------------------------------------------------------------------------
