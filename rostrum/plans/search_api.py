@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 
 from rostrum.operators.search import COMPETITION_SEARCH_FIELDS, MOTION_SEARCH_FIELDS, newest_first, search
 from rostrum.plans.competitions import COMPETITION_KEYWORD, competition_rows
-from rostrum.plans.motions import ENGLISH_KEYWORD, VIETNAMESE_KEYWORD, motions_table, vietnamese_table
+from rostrum.plans.motions import (
+    ENGLISH_KEYWORD,
+    VIETNAMESE_KEYWORD,
+    motions_table,
+    translated_motions,
+    vietnamese_table,
+)
 from rostrum.session import ensure_checkpoint_dir
+from rostrum.sources.tables import read_input
 
 
 def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> DataFrame:
@@ -42,8 +49,10 @@ def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     # Each table answers two requests; checkpointing it keeps its upstream work to one run.
     english = motions_table(spark, base, searched).checkpoint(eager=True)
-    vietnamese = vietnamese_table(spark, base, searched).checkpoint(eager=True)
-    comps = competition_rows(spark, base).checkpoint(eager=True)
+    memory = read_input(spark, base, "translation_memory")
+    vietnamese = translated_motions(english, memory).checkpoint(eager=True)
+    # Competition rows come from a checkpointed numbering already; re-reading them is cheap.
+    comps = competition_rows(spark, base)
     requests = [
         (f"motion/en/{ENGLISH_KEYWORD}", answer(english, "motion", ENGLISH_KEYWORD, "posted_on")),
         (f"motion/vi/{VIETNAMESE_KEYWORD}", answer(vietnamese, "motion", VIETNAMESE_KEYWORD, "posted_on")),
