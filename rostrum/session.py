@@ -45,8 +45,9 @@ def _context(spark: SparkSession):
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for tables, snapshots and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When neither is set,
-    creates a private temporary folder and registers it, which is only suitable for local runs.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When neither is set, a
+    local session gets a private temporary folder; a cluster session is refused, since a
+    machine-local folder would not be seen by the executors.
     """
     conf = spark.conf.get(WORK_DIR_CONF, None)
     if conf:
@@ -55,6 +56,9 @@ def work_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir() if sc is not None else None
     if existing:
         return existing.rstrip("/")
+    master = spark.conf.get("spark.master", "local")
+    if not master.startswith("local"):
+        raise ValueError(f"set {WORK_DIR_CONF} to a folder on shared storage: the jobs keep tables there")
     local = tempfile.mkdtemp(prefix="rostrum-work-")
     spark.conf.set(WORK_DIR_CONF, local)
     if sc is not None:
