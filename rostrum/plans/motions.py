@@ -374,9 +374,16 @@ def latest_translated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def translated_by_id(spark: SparkSession, base: str) -> DataFrame:
-    """Vietnamese motion details for a batch of requested ids."""
-    vi = vietnamese_table(spark, base)
-    return rows_by_ids(vi, requested_ids(vi, [1]), DETAIL_COLUMNS)
+    """Vietnamese motion details for a batch of requested ids.
+
+    Translation is row-local, so the requested rows are picked from the English table first and
+    only they are translated.
+    """
+    ensure_checkpoint_dir(spark)
+    english = motions_table(spark, base)
+    wanted = rows_by_ids(english, requested_ids(english, [1]), english.columns).checkpoint(eager=True)
+    vi = translated_motions(wanted, read_input(spark, base, "translation_memory"))
+    return vi.select(*DETAIL_COLUMNS)
 
 
 def machine_translate_misses(

@@ -85,3 +85,13 @@ def test_single_requests_match_dispatch(spark, sf001):
     }
     for request, df in single.items():
         assert {(r.id, r.motion) for r in df.collect()} == both.get(request, set())
+
+
+def test_translated_by_id_equals_lookup_in_full_table(spark, sf001):
+    full = motions.vietnamese_table(spark, sf001)
+    ids = {r.id for r in full.select("id").collect() if r.id is not None and (r.id % 7 == 0 or r.id == 1)}
+    def frozen(rows):
+        return {tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows}
+
+    want = frozen(full.filter(full.id.isin(list(ids))).select(*motions.DETAIL_COLUMNS).collect())
+    assert frozen(motions.translated_by_id(spark, sf001).collect()) == want
