@@ -368,9 +368,14 @@ def search_translated(spark: SparkSession, base: str, keyword: str = VIETNAMESE_
 
 
 def latest_translated(spark: SparkSession, base: str) -> DataFrame:
-    """The six most recent Vietnamese motions by real post date."""
-    table = vietnamese_table(spark, base, ["motion", "post_date"])
-    return newest_first(table, "posted_on").select("id", "motion", "formatted_date")
+    """The six most recent Vietnamese motions by real post date.
+
+    Dates and ids are copied by the translation, so the six rows are chosen on the English
+    table and only they are translated.
+    """
+    newest = newest_first(motions_table(spark, base, ["motion", "post_date"]), "posted_on")
+    vi = translated_motions(newest, read_input(spark, base, "translation_memory"))
+    return newest_first(vi, "posted_on").select("id", "motion", "formatted_date")
 
 
 def translated_by_id(spark: SparkSession, base: str) -> DataFrame:

@@ -95,3 +95,11 @@ def test_translated_by_id_equals_lookup_in_full_table(spark, sf001):
 
     want = frozen(full.filter(full.id.isin(list(ids))).select(*motions.DETAIL_COLUMNS).collect())
     assert frozen(motions.translated_by_id(spark, sf001).collect()) == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_latest_translated(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    want = top6(brute.translated(base), "posted_on")
+    got = [(r.id, r.motion) for r in motions.latest_translated(spark, base).collect()]
+    assert set(got) == set(want)
