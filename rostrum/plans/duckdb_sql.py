@@ -86,6 +86,70 @@ GROUP BY id
 HAVING count(*) >= 2
 """
 
+# The competition rows of one feed load: pages below the first empty one, records in page and
+# array order, serial ids from 1.
+LOAD_COMPETITION_FEED_SQL = r"""
+WITH pages AS (
+  SELECT page_number, json_extract(body, '$.motions') AS m FROM feed_pages
+), cut AS (
+  SELECT min(page_number) AS p FROM pages
+  WHERE m IS NULL OR json_type(m) <> 'ARRAY' OR json_array_length(m) = 0
+), used AS (
+  SELECT * FROM pages WHERE page_number < coalesce((SELECT p FROM cut), 9223372036854775807)
+), recs AS (
+  SELECT page_number, i AS position, json_extract(m, '$[' || i || ']') AS rec
+  FROM used, LATERAL (SELECT unnest(range(CAST(json_array_length(m) AS BIGINT))) AS i)
+), fields AS (
+  SELECT page_number, position,
+    rec->>'City' AS city, rec->>'Country' AS country, rec->>'Date' AS d,
+    rec->>'Infoslide' AS infoslide, rec->>'Level' AS level, rec->>'Motion' AS motion,
+    rec->>'Region' AS region, rec->>'Round' AS round, rec->>'Tournament' AS tournament,
+    CASE WHEN json_exists(rec, '$.Types') THEN CAST(rec->'Types' AS VARCHAR[]) ELSE []::VARCHAR[] END AS types,
+    CASE WHEN json_exists(rec, '$.adjudicators') THEN CAST(rec->'adjudicators' AS VARCHAR[])
+         ELSE []::VARCHAR[] END AS adjudicators
+  FROM recs
+)
+SELECT row_number() OVER (ORDER BY page_number, position) AS id,
+  city, country,
+  CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?')
+       THEN TRY_CAST(regexp_extract(d, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?') AS TIMESTAMP)
+  END AS date,
+  infoslide, level, motion, region, round, tournament, types, adjudicators
+FROM fields
+"""
+
+LATEST_COMPETITIONS_SQL = f"""
+SELECT id, motion, date FROM ({LOAD_COMPETITION_FEED_SQL})
+ORDER BY date DESC NULLS LAST, id
+LIMIT 6
+"""
+
+LATEST_COMPETITIONS_NULLS_FIRST_SQL = f"""
+SELECT id, motion, date FROM ({LOAD_COMPETITION_FEED_SQL})
+ORDER BY date DESC NULLS FIRST, id
+LIMIT 6
+"""
+
+SEARCH_COMPETITIONS_SQL = f"""
+SELECT id, motion FROM ({LOAD_COMPETITION_FEED_SQL})
+WHERE coalesce(contains(lower(motion), 'novice'), false)
+   OR coalesce(contains(lower(infoslide), 'novice'), false)
+   OR coalesce(contains(lower(country), 'novice'), false)
+   OR coalesce(contains(lower(city), 'novice'), false)
+   OR coalesce(contains(lower(level), 'novice'), false)
+   OR coalesce(contains(lower(region), 'novice'), false)
+   OR coalesce(contains(lower(round), 'novice'), false)
+ORDER BY date DESC NULLS LAST, id
+LIMIT 6
+"""
+
+FEED_DUPLICATE_RECORDS_SQL = f"""
+SELECT min(id) AS first_id, motion, tournament, round, date, count(*) AS copies
+FROM ({LOAD_COMPETITION_FEED_SQL})
+GROUP BY city, country, date, infoslide, level, motion, region, round, tournament, types, adjudicators
+HAVING count(*) >= 2
+"""
+
 DUPLICATE_LISTING_KEYS_SQL = """
 SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
 FROM raw_listings
@@ -122,6 +186,11 @@ DUCKDB_SQL = {
     "motion_by_id": MOTION_BY_ID_SQL,
     "duplicate_motion_ids": DUPLICATE_MOTION_IDS_SQL,
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
+    "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
+    "latest_competitions": LATEST_COMPETITIONS_SQL,
+    "latest_competitions_nulls_first": LATEST_COMPETITIONS_NULLS_FIRST_SQL,
+    "search_competitions": SEARCH_COMPETITIONS_SQL,
+    "feed_duplicate_records": FEED_DUPLICATE_RECORDS_SQL,
     "require_listing_fields": REQUIRE_LISTING_FIELDS_SQL,
     "fill_street_from_address": FILL_STREET_FROM_ADDRESS_SQL,
     "forward_fill_listings": FORWARD_FILL_LISTINGS_SQL,

@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from rostrum.plans import listings, motions
+from rostrum.plans import competitions, listings, motions
 from rostrum.plans.duckdb_sql import DUCKDB_SQL
 
 TABLES = ["raw_motions", "raw_listings", "translation_memory", "feed_pages", "crawled_pages"]
@@ -26,6 +26,11 @@ QUERIES = {
     "require_listing_fields": listings.require_listing_fields,
     "fill_street_from_address": listings.fill_street_from_address,
     "forward_fill_listings": listings.forward_fill_listings,
+    "load_competition_feed": competitions.competitions_table,
+    "latest_competitions": competitions.latest_competitions,
+    "latest_competitions_nulls_first": competitions.latest_competitions_nulls_first,
+    "search_competitions": competitions.search_competitions,
+    "feed_duplicate_records": competitions.feed_duplicate_records,
 }
 
 
