@@ -150,6 +150,52 @@ GROUP BY city, country, date, infoslide, level, motion, region, round, tournamen
 HAVING count(*) >= 2
 """
 
+# Unicode white space, as a regular-expression class (DuckDB's \s is ASCII only).
+UNICODE_WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+CLEAN_LISTINGS_SQL = rf"""
+WITH kept AS (
+  SELECT * REPLACE (coalesce(street, split_part(address, ',', 1)) AS street) FROM raw_listings
+  WHERE district IS NOT NULL AND ward IS NOT NULL AND poster IS NOT NULL
+), typed AS (
+  SELECT seq, post_id, title, address,
+    replace(street, 'Đường', '') AS street,
+    replace(replace(ward, 'Phường', ''), 'Xã', '') AS ward,
+    replace(replace(district, 'Quận', ''), 'Huyện', '') AS district,
+    city,
+    TRY(TRY_CAST(NULLIF(regexp_extract(rental_price, '[0-9]+'), '') AS BIGINT) * 1000000) AS rental_price,
+    TRY_CAST(NULLIF(regexp_extract(room_area, '[0-9]+'), '') AS INTEGER) AS room_area,
+    TRY_CAST(NULLIF(regexp_extract(bedrooms, '[0-9]+'), '') AS INTEGER) AS bedrooms,
+    TRY_CAST(NULLIF(regexp_extract(toilets, '[0-9]+'), '') AS INTEGER) AS toilets,
+    poster, type_listing, views, content
+  FROM kept
+)
+SELECT seq, post_id, title, address,
+  CASE WHEN street IS NULL OR street = '' THEN street
+       ELSE array_to_string(list_transform(list_filter(regexp_split_to_array(street, '{UNICODE_WS}+'),
+                                                       lambda x: x <> ''),
+                                           lambda x: upper(x[1]) || lower(x[2:])), ' ') END AS street,
+  ward, district, city, rental_price, room_area,
+  last_value(bedrooms IGNORE NULLS) OVER w AS bedrooms,
+  last_value(toilets IGNORE NULLS) OVER w AS toilets,
+  poster, type_listing, views, content
+FROM typed
+WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+_CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_price",
+            "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
+_VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
+
+NOT_NULL_VIOLATIONS_SQL = (
+    f"WITH clean AS ({CLEAN_LISTINGS_SQL})\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT seq, '{c}' AS column_name, post_id FROM clean WHERE {c} IS NULL"
+        + (f" OR {_VIEWS_INT} IS NULL" if c == "views" else "")
+        for c in _CHECKED
+    )
+)
+
 DUPLICATE_LISTING_KEYS_SQL = """
 SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
 FROM raw_listings
@@ -186,6 +232,8 @@ DUCKDB_SQL = {
     "motion_by_id": MOTION_BY_ID_SQL,
     "duplicate_motion_ids": DUPLICATE_MOTION_IDS_SQL,
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
+    "clean_listings": CLEAN_LISTINGS_SQL,
+    "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
     "latest_competitions": LATEST_COMPETITIONS_SQL,
     "latest_competitions_nulls_first": LATEST_COMPETITIONS_NULLS_FIRST_SQL,
