@@ -183,6 +183,30 @@ FROM typed
 WINDOW w AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
+MOTION_VARIANTS_SQL = rf"""
+WITH pairs AS (
+  SELECT lower(trim(regexp_replace(motion, '{UNICODE_WS}+', ' ', 'g'), ' ')) AS norm_motion, motion,
+         count(*) AS n
+  FROM raw_motions WHERE motion IS NOT NULL
+  GROUP BY ALL
+)
+SELECT norm_motion, count(*) AS variants, sum(n) AS rows, min(motion) AS sample
+FROM pairs GROUP BY norm_motion HAVING count(*) >= 2
+"""
+
+COMPETITION_MOTION_LINKS_SQL = rf"""
+WITH c AS (
+  SELECT id AS competition_id, lower(trim(regexp_replace(motion, '{UNICODE_WS}+', ' ', 'g'), ' ')) AS norm_motion
+  FROM ({LOAD_COMPETITION_FEED_SQL})
+), m AS (
+  SELECT id AS motion_id, lower(trim(regexp_replace(motion, '{UNICODE_WS}+', ' ', 'g'), ' ')) AS norm_motion
+  FROM ({BUILD_MOTIONS_SQL})
+)
+SELECT competition_id, motion_id, c.norm_motion
+FROM c JOIN m ON c.norm_motion = m.norm_motion
+WHERE c.norm_motion <> ''
+"""
+
 _CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_price",
             "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
 _VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
@@ -233,6 +257,8 @@ DUCKDB_SQL = {
     "duplicate_motion_ids": DUPLICATE_MOTION_IDS_SQL,
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
     "clean_listings": CLEAN_LISTINGS_SQL,
+    "motion_variants": MOTION_VARIANTS_SQL,
+    "competition_motion_links": COMPETITION_MOTION_LINKS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
     "latest_competitions": LATEST_COMPETITIONS_SQL,
