@@ -207,6 +207,48 @@ FROM c JOIN m ON c.norm_motion = m.norm_motion
 WHERE c.norm_motion <> ''
 """
 
+# Positioned sentence pieces of the six translated columns.
+MOTION_SENTENCES_SQL = rf"""
+WITH m AS ({BUILD_MOTIONS_SQL}), texts AS (
+  SELECT id, 'motion' AS column_name, 0 AS element, motion AS t FROM m
+  UNION ALL SELECT id, 'topic_name', 0, topic_name FROM m
+  UNION ALL SELECT id, 'post_type', 0, post_type FROM m
+  UNION ALL SELECT id, 'describe', 0, "describe" FROM m
+  UNION ALL SELECT id, 'points_for', generate_subscripts(points_for, 1) - 1, unnest(points_for) FROM m
+  UNION ALL SELECT id, 'points_against', generate_subscripts(points_against, 1) - 1, unnest(points_against) FROM m
+), pieces AS (
+  SELECT id, column_name, element, generate_subscripts(string_split(t, '.'), 1) AS k,
+         regexp_replace(unnest(string_split(t, '.')), '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') AS sentence
+  FROM texts WHERE t IS NOT NULL AND t <> ''
+)
+SELECT id, column_name, CAST(element AS INTEGER) AS element,
+  CAST(row_number() OVER (PARTITION BY id, column_name, element ORDER BY k) - 1 AS INTEGER) AS position, sentence
+FROM pieces WHERE sentence <> ''
+"""
+
+_TRANSLATABLE = "(SELECT DISTINCT sentence FROM translation_memory WHERE target = 'vi' AND translation IS NOT NULL)"
+
+UNTRANSLATED_SENTENCES_SQL = f"""
+SELECT sentence, count(*) AS occurrences
+FROM ({MOTION_SENTENCES_SQL})
+WHERE sentence NOT IN {_TRANSLATABLE}
+GROUP BY sentence
+"""
+
+TRANSLATION_MISS_COUNTS_SQL = f"""
+WITH s AS (
+  SELECT column_name, sentence, sentence NOT IN {_TRANSLATABLE} AS missing FROM ({MOTION_SENTENCES_SQL})
+), names(column_name) AS (
+  VALUES ('motion'), ('topic_name'), ('post_type'), ('describe'), ('points_for'), ('points_against')
+)
+SELECT names.column_name,
+  count(s.sentence) AS sentences,
+  count(s.sentence) FILTER (WHERE s.missing) AS missed,
+  count(DISTINCT s.sentence) FILTER (WHERE s.missing) AS distinct_missed
+FROM names LEFT JOIN s ON s.column_name = names.column_name
+GROUP BY names.column_name
+"""
+
 _CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_price",
             "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
 _VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
@@ -258,6 +300,9 @@ DUCKDB_SQL = {
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
     "clean_listings": CLEAN_LISTINGS_SQL,
     "motion_variants": MOTION_VARIANTS_SQL,
+    "motion_sentences": MOTION_SENTENCES_SQL,
+    "untranslated_sentences": UNTRANSLATED_SENTENCES_SQL,
+    "translation_miss_counts": TRANSLATION_MISS_COUNTS_SQL,
     "competition_motion_links": COMPETITION_MOTION_LINKS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
