@@ -249,6 +249,66 @@ FROM names LEFT JOIN s ON s.column_name = names.column_name
 GROUP BY names.column_name
 """
 
+# The Vietnamese motion table: each text translated sentence by sentence through the memory.
+TRANSLATE_MOTIONS_SQL = f"""
+WITH m AS ({BUILD_MOTIONS_SQL}),
+memory AS (
+  SELECT sentence, any_value(translation) AS translation FROM translation_memory
+  WHERE target = 'vi' AND translation IS NOT NULL GROUP BY sentence
+), texts AS (
+  SELECT s.id, s.column_name, s.element, string_agg(memory.translation, '. ' ORDER BY s.position) AS txt
+  FROM ({MOTION_SENTENCES_SQL}) s JOIN memory USING (sentence)
+  GROUP BY s.id, s.column_name, s.element
+), elems AS (
+  SELECT id, 'points_for' AS col, generate_subscripts(points_for, 1) - 1 AS element FROM m
+  UNION ALL SELECT id, 'points_against', generate_subscripts(points_against, 1) - 1 FROM m
+), arrays AS (
+  SELECT e.id, e.col, list(coalesce(x.txt, '') ORDER BY e.element) AS vals
+  FROM elems e LEFT JOIN texts x
+    ON x.id IS NOT DISTINCT FROM e.id AND x.column_name = e.col AND x.element = e.element
+  GROUP BY e.id, e.col
+)
+SELECT m.id,
+  coalesce((SELECT any_value(txt) FROM texts x
+            WHERE x.id IS NOT DISTINCT FROM m.id AND x.column_name = 'motion'), '') AS motion,
+  coalesce((SELECT any_value(txt) FROM texts x
+            WHERE x.id IS NOT DISTINCT FROM m.id AND x.column_name = 'topic_name'), '') AS topic_name,
+  coalesce((SELECT any_value(txt) FROM texts x
+            WHERE x.id IS NOT DISTINCT FROM m.id AND x.column_name = 'post_type'), '') AS post_type,
+  coalesce((SELECT any_value(txt) FROM texts x
+            WHERE x.id IS NOT DISTINCT FROM m.id AND x.column_name = 'describe'), '') AS "describe",
+  CASE WHEN m.points_for IS NULL THEN NULL
+       ELSE coalesce((SELECT any_value(vals) FROM arrays a
+                      WHERE a.id IS NOT DISTINCT FROM m.id AND a.col = 'points_for'), []) END AS points_for,
+  CASE WHEN m.points_against IS NULL THEN NULL
+       ELSE coalesce((SELECT any_value(vals) FROM arrays a
+                      WHERE a.id IS NOT DISTINCT FROM m.id AND a.col = 'points_against'), []) END AS points_against,
+  m.bibliography, m.post_date, m.formatted_date, m.posted_on
+FROM m
+"""
+
+LATEST_TRANSLATED_SQL = f"""
+SELECT id, motion, formatted_date FROM ({TRANSLATE_MOTIONS_SQL})
+ORDER BY posted_on DESC NULLS LAST, id ASC NULLS LAST
+LIMIT 6
+"""
+
+SEARCH_TRANSLATED_SQL = f"""
+SELECT id, motion FROM ({TRANSLATE_MOTIONS_SQL})
+WHERE coalesce(contains(lower(motion), lower('NGƯỜI')), false)
+   OR coalesce(contains(lower(topic_name), lower('NGƯỜI')), false)
+   OR coalesce(contains(lower(post_type), lower('NGƯỜI')), false)
+   OR coalesce(contains(lower("describe"), lower('NGƯỜI')), false)
+ORDER BY posted_on DESC NULLS LAST, id ASC NULLS LAST
+LIMIT 6
+"""
+
+TRANSLATED_BY_ID_SQL = f"""
+SELECT id, motion, topic_name, post_type, "describe", formatted_date, points_for, points_against, bibliography
+FROM ({TRANSLATE_MOTIONS_SQL})
+WHERE id IS NOT NULL AND (id % 7 = 0 OR id = 1)
+"""
+
 _CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_price",
             "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
 _VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
@@ -303,6 +363,13 @@ DUCKDB_SQL = {
     "motion_sentences": MOTION_SENTENCES_SQL,
     "untranslated_sentences": UNTRANSLATED_SENTENCES_SQL,
     "translation_miss_counts": TRANSLATION_MISS_COUNTS_SQL,
+    "translate_motions": TRANSLATE_MOTIONS_SQL,
+    "refresh_motion_tables": TRANSLATE_MOTIONS_SQL,
+    "stream_refresh_motion_tables": TRANSLATE_MOTIONS_SQL,
+    "stream_upsert_motions": UPSERT_MOTION_STORE_SQL,
+    "latest_translated": LATEST_TRANSLATED_SQL,
+    "search_translated": SEARCH_TRANSLATED_SQL,
+    "translated_by_id": TRANSLATED_BY_ID_SQL,
     "competition_motion_links": COMPETITION_MOTION_LINKS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
