@@ -309,6 +309,31 @@ FROM ({TRANSLATE_MOTIONS_SQL})
 WHERE id IS NOT NULL AND (id % 7 = 0 OR id = 1)
 """
 
+COMPETITION_BY_ID_SQL = f"""
+SELECT id, city, country, infoslide, level, motion, region, round, tournament, coalesce(types, []::VARCHAR[]) AS types
+FROM ({LOAD_COMPETITION_FEED_SQL})
+WHERE id % 7 = 0 OR id = 0
+"""
+
+STREAM_COMPETITION_FEED_SQL = LOAD_COMPETITION_FEED_SQL.replace(
+    "SELECT row_number() OVER (ORDER BY page_number, position) AS id,",
+    "SELECT page_number, CAST(position AS INTEGER) AS position,",
+)
+
+STREAM_UPSERT_LISTINGS_SQL = """
+SELECT * FROM raw_listings
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY seq DESC) = 1
+"""
+
+SEARCH_DISPATCH_SQL = f"""
+SELECT 'motion/en/ZOO' AS request, id, motion FROM ({SEARCH_MOTIONS_SQL})
+UNION ALL SELECT 'motion/vi/NGƯỜI', id, motion FROM ({SEARCH_TRANSLATED_SQL})
+UNION ALL SELECT 'competition/novice', id, motion FROM ({SEARCH_COMPETITIONS_SQL})
+UNION ALL SELECT 'motion/en/none', id, motion FROM ({LATEST_MOTIONS_SQL})
+UNION ALL SELECT 'motion/vi/none', id, motion FROM ({LATEST_TRANSLATED_SQL})
+UNION ALL SELECT 'competition/none', id, motion FROM ({LATEST_COMPETITIONS_SQL})
+"""
+
 _CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_price",
             "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
 _VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
@@ -370,6 +395,10 @@ DUCKDB_SQL = {
     "latest_translated": LATEST_TRANSLATED_SQL,
     "search_translated": SEARCH_TRANSLATED_SQL,
     "translated_by_id": TRANSLATED_BY_ID_SQL,
+    "competition_by_id": COMPETITION_BY_ID_SQL,
+    "stream_competition_feed": STREAM_COMPETITION_FEED_SQL,
+    "stream_upsert_listings": STREAM_UPSERT_LISTINGS_SQL,
+    "search_dispatch": SEARCH_DISPATCH_SQL,
     "competition_motion_links": COMPETITION_MOTION_LINKS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,

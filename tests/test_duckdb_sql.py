@@ -7,7 +7,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from rostrum.plans import competitions, listings, motions
+from rostrum.plans import competitions, listings, motions, search_api
 from rostrum.plans.duckdb_sql import DUCKDB_SQL
 from rostrum.streaming import jobs as streams
 
@@ -39,6 +39,10 @@ QUERIES = {
     "latest_translated": motions.latest_translated,
     "search_translated": motions.search_translated,
     "translated_by_id": motions.translated_by_id,
+    "competition_by_id": competitions.competition_by_id,
+    "stream_competition_feed": streams.stream_competition_feed,
+    "stream_upsert_listings": streams.stream_upsert_listings,
+    "search_dispatch": search_api.search_dispatch,
     "competition_motion_links": competitions.competition_motion_links,
     "not_null_violations": listings.not_null_violations,
     "load_competition_feed": competitions.competitions_table,
