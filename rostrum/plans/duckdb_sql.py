@@ -338,6 +338,41 @@ _CHECKED = ["title", "address", "street", "ward", "district", "city", "rental_pr
             "room_area", "bedrooms", "toilets", "poster", "type_listing", "views"]
 _VIEWS_INT = rf"TRY_CAST(CASE WHEN regexp_full_match(regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g'), '[+-]?[0-9]+') THEN regexp_replace(views, '^{UNICODE_WS}+|{UNICODE_WS}+$', '', 'g') END AS INTEGER)"
 
+_PROPERTY_COMPLETE = (
+    "address IS NOT NULL AND bedrooms IS NOT NULL AND toilets IS NOT NULL AND room_area IS NOT NULL"
+    " AND city IS NOT NULL AND district IS NOT NULL AND ward IS NOT NULL AND street IS NOT NULL"
+)
+_PROPERTY_ID = (
+    "'P' || md5(to_json([address, CAST(bedrooms AS VARCHAR), CAST(toilets AS VARCHAR),"
+    " CAST(room_area AS VARCHAR), city, district, ward, street]))"
+)
+
+LISTING_PROPERTIES_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL})
+SELECT DISTINCT {_PROPERTY_ID} AS house_id, address, bedrooms AS num_bedrooms, toilets AS num_toilets,
+  room_area, city, district, ward, street
+FROM clean WHERE {_PROPERTY_COMPLETE}
+"""
+
+ATTACH_PROPERTY_ID_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL})
+SELECT seq, post_id, CASE WHEN {_PROPERTY_COMPLETE} THEN {_PROPERTY_ID} END AS house_id FROM clean
+"""
+
+LISTING_POSTS_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL}), latest AS (
+  SELECT *, {_PROPERTY_ID} AS house_id FROM clean WHERE {_PROPERTY_COMPLETE}
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY seq DESC) = 1
+), typed AS (
+  SELECT post_id, {_VIEWS_INT} AS views, type_listing, rental_price, title, poster,
+    coalesce(array_to_string(list_filter(content, lambda x: x IS NOT NULL), ' '), '') AS content, house_id
+  FROM latest
+)
+SELECT * FROM typed
+WHERE post_id IS NOT NULL AND views IS NOT NULL AND type_listing IS NOT NULL AND rental_price IS NOT NULL
+  AND title IS NOT NULL AND poster IS NOT NULL AND content IS NOT NULL AND house_id IS NOT NULL
+"""
+
 NOT_NULL_VIOLATIONS_SQL = (
     f"WITH clean AS ({CLEAN_LISTINGS_SQL})\n"
     + "\nUNION ALL\n".join(
@@ -401,6 +436,9 @@ DUCKDB_SQL = {
     "search_dispatch": SEARCH_DISPATCH_SQL,
     "competition_motion_links": COMPETITION_MOTION_LINKS_SQL,
     "not_null_violations": NOT_NULL_VIOLATIONS_SQL,
+    "listing_properties": LISTING_PROPERTIES_SQL,
+    "attach_property_id": ATTACH_PROPERTY_ID_SQL,
+    "listing_posts": LISTING_POSTS_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
     "latest_competitions": LATEST_COMPETITIONS_SQL,
     "latest_competitions_nulls_first": LATEST_COMPETITIONS_NULLS_FIRST_SQL,
