@@ -373,6 +373,40 @@ WHERE post_id IS NOT NULL AND views IS NOT NULL AND type_listing IS NOT NULL AND
   AND title IS NOT NULL AND poster IS NOT NULL AND content IS NOT NULL AND house_id IS NOT NULL
 """
 
+# Tokens split at each ASCII white-space character (trailing empty pieces dropped), Vietnamese
+# stop words removed, and the 1-, 2- and 3-grams of every post.
+LISTING_NGRAMS_SQL = rf"""
+WITH posts AS ({LISTING_POSTS_SQL}), bodies AS (
+  SELECT post_id, regexp_replace(lower(content), '[ \t\n\v\f\r]+$', '') AS body FROM posts
+), toks AS (
+  SELECT post_id,
+    CASE WHEN body = '' THEN []::VARCHAR[]
+         ELSE list_filter(regexp_split_to_array(body, '[ \t\n\v\f\r]'),
+                          lambda x: NOT list_contains(['và', 'của', 'là', 'có', 'trong', 'với', 'cho', 'các',
+                                                       'về', 'tại', 'những', 'một', 'cái', 'đã', 'đến', 'đi'], x))
+    END AS tokens
+  FROM bodies
+)
+SELECT post_id, tokens, tokens AS unigrams,
+  CASE WHEN len(tokens) >= 2 THEN list_transform(range(1, len(tokens)), lambda i: array_to_string(tokens[i:i + 1], ' '))
+       ELSE []::VARCHAR[] END AS bigrams,
+  CASE WHEN len(tokens) >= 3 THEN list_transform(range(1, len(tokens) - 1), lambda i: array_to_string(tokens[i:i + 2], ' '))
+       ELSE []::VARCHAR[] END AS trigrams
+FROM toks
+"""
+
+MATCH_AMENITIES_SQL = f"""
+WITH ng AS ({LISTING_NGRAMS_SQL}), dict AS (
+  SELECT DISTINCT phrase FROM (SELECT unnest(phrases) AS phrase FROM amenity_phrases) WHERE phrase IS NOT NULL
+), hits AS (
+  SELECT ng.post_id, dict.phrase FROM ng, dict
+  WHERE len(list_filter(ng.trigrams, lambda t: contains(t, lower(dict.phrase)))) > 0
+)
+SELECT ng.post_id,
+  coalesce((SELECT list_sort(list(DISTINCT h.phrase)) FROM hits h WHERE h.post_id = ng.post_id), []::VARCHAR[]) AS amenities
+FROM ng
+"""
+
 NOT_NULL_VIOLATIONS_SQL = (
     f"WITH clean AS ({CLEAN_LISTINGS_SQL})\n"
     + "\nUNION ALL\n".join(
@@ -439,6 +473,8 @@ DUCKDB_SQL = {
     "listing_properties": LISTING_PROPERTIES_SQL,
     "attach_property_id": ATTACH_PROPERTY_ID_SQL,
     "listing_posts": LISTING_POSTS_SQL,
+    "listing_ngrams": LISTING_NGRAMS_SQL,
+    "match_amenities": MATCH_AMENITIES_SQL,
     "load_competition_feed": LOAD_COMPETITION_FEED_SQL,
     "latest_competitions": LATEST_COMPETITIONS_SQL,
     "latest_competitions_nulls_first": LATEST_COMPETITIONS_NULLS_FIRST_SQL,

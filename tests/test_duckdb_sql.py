@@ -11,7 +11,7 @@ from rostrum.plans import competitions, listings, motions, search_api
 from rostrum.plans.duckdb_sql import DUCKDB_SQL
 from rostrum.streaming import jobs as streams
 
-TABLES = ["raw_motions", "raw_listings", "translation_memory", "feed_pages", "crawled_pages"]
+TABLES = ["raw_motions", "raw_listings", "translation_memory", "feed_pages", "crawled_pages", "amenity_phrases"]
 QUERIES = {
     "upsert_motion_store": motions.motion_store_of,
     "build_motions": motions.motions_table,
@@ -48,6 +48,8 @@ QUERIES = {
     "listing_properties": listings.listing_properties,
     "attach_property_id": listings.attach_property_id,
     "listing_posts": listings.listing_posts,
+    "listing_ngrams": listings.listing_ngrams,
+    "match_amenities": listings.match_amenities,
     "load_competition_feed": competitions.competitions_table,
     "latest_competitions": competitions.latest_competitions,
     "latest_competitions_nulls_first": competitions.latest_competitions_nulls_first,
