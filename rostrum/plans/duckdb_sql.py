@@ -416,6 +416,17 @@ NOT_NULL_VIOLATIONS_SQL = (
     )
 )
 
+MOTION_REVISIONS_SQL = """
+SELECT motion, count(*) AS crawls,
+  count(DISTINCT "describe") + max(CASE WHEN "describe" IS NULL THEN 1 ELSE 0 END) AS describe_versions,
+  count(DISTINCT struct_pack(f := points_for, a := points_against)) AS argument_versions,
+  min(seq) AS first_seq, max(seq) AS last_seq,
+  min(crawled_at) AS first_crawled_at, max(crawled_at) AS last_crawled_at
+FROM raw_motions
+GROUP BY motion
+HAVING count(*) >= 2
+"""
+
 DUPLICATE_LISTING_KEYS_SQL = """
 SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
 FROM raw_listings
@@ -454,6 +465,7 @@ DUCKDB_SQL = {
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
     "clean_listings": CLEAN_LISTINGS_SQL,
     "motion_variants": MOTION_VARIANTS_SQL,
+    "motion_revisions": MOTION_REVISIONS_SQL,
     "motion_sentences": MOTION_SENTENCES_SQL,
     "untranslated_sentences": UNTRANSLATED_SENTENCES_SQL,
     "translation_miss_counts": TRANSLATION_MISS_COUNTS_SQL,
