@@ -30,6 +30,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "rostr
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
