@@ -427,6 +427,25 @@ GROUP BY motion
 HAVING count(*) >= 2
 """
 
+# A URL in canonical form: scheme and host lower-cased, fragment dropped, query parameters
+# sorted by name then value, an empty query dropped.  ``{u}`` is the URL expression.
+_CANONICAL_URL = r"""CASE WHEN regexp_full_match({u}, '([A-Za-z][A-Za-z0-9+.\-]*):(//([^/?#]*))?([^?#]*)(\?([^#]*))?(#.*)?', 's') THEN
+  lower(regexp_extract({u}, '^([A-Za-z][A-Za-z0-9+.\-]*):', 1)) || ':'
+  || CASE WHEN regexp_matches({u}, '^[A-Za-z][A-Za-z0-9+.\-]*://') THEN '//' || lower(regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1)) ELSE '' END
+  || regexp_extract({u}, '^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/?#]*)?([^?#]*)', 2)
+  || CASE WHEN regexp_extract({u}, '^[^?#]*\?([^#]*)', 1) <> '' THEN '?' || array_to_string(list_transform(list_sort(list_transform(string_split(regexp_extract({u}, '^[^?#]*\?([^#]*)', 1), '&'),
+        lambda p: struct_pack(n := split_part(p, '=', 1), v := CASE WHEN contains(p, '=') THEN substr(p, strpos(p, '=') + 1) ELSE '' END, t := p))), lambda x: x.t), '&') ELSE '' END
+END"""
+
+CRAWL_HISTORY_SQL = f"""
+SELECT url, count(*) AS fetches, count(*) FILTER (WHERE status = 200) AS ok,
+  count(*) FILTER (WHERE status <> 200) AS failed,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at, max(page_id) AS latest_page_id
+FROM (SELECT {_CANONICAL_URL.format(u="url")} AS url, page_id, fetched_at, status FROM crawled_pages)
+WHERE url IS NOT NULL
+GROUP BY url
+"""
+
 DUPLICATE_LISTING_KEYS_SQL = """
 SELECT post_id, count(*) AS rows, min(seq) AS first_seq, max(seq) AS last_seq
 FROM raw_listings
@@ -463,6 +482,7 @@ DUCKDB_SQL = {
     "motion_by_id": MOTION_BY_ID_SQL,
     "duplicate_motion_ids": DUPLICATE_MOTION_IDS_SQL,
     "duplicate_listing_keys": DUPLICATE_LISTING_KEYS_SQL,
+    "crawl_history": CRAWL_HISTORY_SQL,
     "clean_listings": CLEAN_LISTINGS_SQL,
     "motion_variants": MOTION_VARIANTS_SQL,
     "motion_revisions": MOTION_REVISIONS_SQL,
