@@ -23,7 +23,7 @@ from rostrum.llm.common import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 20_000
-TRAINING_PLACES = 2_000
+TRAINING_PLACES = 800
 MOST_ATOMS = 16
 NONE = "none"
 
@@ -95,6 +95,8 @@ def span_features(atoms: list[str], start: int, end: int) -> list[str]:
     words = [a.lower() for a in span if a.isalpha()]
     whole = f"{int(start == 0)}{int(end == len(atoms))}"
     features = [
+        "any",
+        f"shape={groups[:24]}{''.join(sorted(marks))}",
         f"digits={len(digits)}",
         f"groups={groups[:24]}",
         f"marks={''.join(sorted(marks))}",
@@ -115,12 +117,21 @@ class SpanField:
         self.weights = defaultdict(float, weights or {})
 
     def segments(self, atoms: list[str]) -> list[tuple[int, int, str, list[tuple[str, str]]]]:
-        """All candidate spans by their end; whatever is not personal data is one atom at a time."""
+        """All candidate spans by their end; whatever is not personal data is one atom at a time.
+
+        A candidate has at least seven digits, or is spelt with "at" and "dot".
+        """
         out = []
+        digits = np.concatenate([[0], np.cumsum([len(a) if a.isdigit() else 0 for a in atoms])])
         for end in range(1, len(atoms) + 1):
-            out.append((end - 1, end, NONE, [(NONE, "atom")]))
-            for start in range(max(0, end - MOST_ATOMS), end):
-                if atoms[start] != " " and atoms[end - 1] != " " and end - start > 1:
+            atom = atoms[end - 1]
+            shape = f"digits={len(atom)}" if atom.isdigit() else "word" if atom.isalpha() else "mark"
+            out.append((end - 1, end, NONE, [(NONE, shape)]))
+            for start in range(max(0, end - MOST_ATOMS), end - 1):
+                span = atoms[start:end]
+                if " " in (span[0], span[-1]):
+                    continue
+                if digits[end] - digits[start] >= 7 or ("at" in span and "dot" in span):
                     features = span_features(atoms, start, end)
                     out += ((start, end, kind, [(kind, f) for f in features]) for kind in KINDS)
         return out
@@ -145,14 +156,16 @@ class SpanField:
             end = start
         return found[::-1]
 
-    def train(self, examples: list[tuple[str, str]], rounds: int = 6, step: float = 0.3) -> None:
+    def train(self, examples: list[tuple[str, str]], rounds: int = 8, step: float = 0.5) -> None:
         """Gradient ascent on the likelihood of whole places ``(text, kind)``, where kind may be none."""
         laid = []
         for text, kind in examples:
             atoms = ATOM.findall(text)
             if kind == NONE or 1 < len(atoms) <= MOST_ATOMS:
                 laid.append((len(atoms), kind, self.segments(atoms)))
-        for turn in range(rounds):
+        laid = [laid[i] for i in np.random.default_rng(2).permutation(len(laid))]
+        slopes = defaultdict(float)  # squared, for a step of its own for each weight
+        for _ in range(rounds):
             for size, gold, segments in laid:
                 scores = [self.score(s[3]) for s in segments]
                 ahead, behind = np.full(size + 1, -np.inf), np.full(size + 1, -np.inf)
@@ -161,13 +174,13 @@ class SpanField:
                     ahead[end] = np.logaddexp(ahead[end], ahead[start] + score)
                 for (start, end, _, _), score in zip(reversed(segments), reversed(scores)):
                     behind[start] = np.logaddexp(behind[start], behind[end] + score)
-                rate = step / (1 + turn)
                 for (start, end, kind, features), score in zip(segments, scores):
                     expected = np.exp(ahead[start] + score + behind[end] - ahead[size])
                     right = kind == gold and (kind == NONE or end - start == size)
                     if abs(right - expected) > 1e-4:
                         for f in features:
-                            self.weights[f] += rate * (right - expected)
+                            slopes[f] += (right - expected) ** 2
+                            self.weights[f] += step * (right - expected) / (0.1 + slopes[f]) ** 0.5
         self.weights = defaultdict(float, {k: v for k, v in self.weights.items() if abs(v) > 1e-3})
 
 
@@ -182,15 +195,16 @@ def other_forms(kind: str, found: str) -> list[str]:
     return []
 
 
-def ordinary_numbers(rows: int = 150) -> list[str]:
+def ordinary_numbers(rows: int = 600) -> list[str]:
     """Invented dates, times, amounts and lists, which are nobody's personal data."""
     rng = np.random.default_rng(1)
     number = lambda low, high: int(rng.integers(low, high))
     out = []
-    for _ in range(rows // 6):
+    for _ in range(rows // 7):
         year, month, day = number(1800, 2100), number(1, 13), number(1, 32)
         out += [f"{year}-{month:02}-{day:02} {number(0, 24):02}", f"{day:02}.{month:02}.{year}", f"{year}-{year + 1}"]
-        out.append(" ".join(str(number(1, 1000)) for _ in range(number(4, 24))))
+        out.append(" ".join(str(number(1, 1000)) for _ in range(number(4, 16))))
+        out.append(" ".join(map(str, range(month, month + number(7, 16)))))
         out.append(f"{number(1, 1000)} {number(0, 1000):03} {number(0, 1000):03}")
         out.append(f"{number(10**15, 10**16)} {number(10**15, 10**16)}")
     return out
