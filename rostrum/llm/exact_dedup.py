@@ -9,6 +9,7 @@ rows, so a text that fills a third of the table is shuffled once per task, not o
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ class Node:
     def __init__(self, edge: bytes):
         self.edge = edge
         self.children: dict[int, Node] = {}
-        self.owner: tuple[int | None, int, int] | None = None  # id, rows with that id, all rows
+        self.owner: tuple | None = None  # id, all rows, and where to find the owner's row
 
 
 def _shared(edge: bytes, text: bytes, at: int) -> int:
@@ -47,7 +48,7 @@ class Trie:
     def __init__(self, largest: bool):
         self.root, self.size, self.largest = Node(b""), 0, largest
 
-    def insert(self, text: bytes, owner: int | None, owner_rows: int = 1, rows: int = 1) -> None:
+    def insert(self, text: bytes, owner: int | None, rows: int = 1, place: tuple | None = None) -> None:
         node, at = self.root, 0
         while at < len(text):
             child = node.children.get(text[at])
@@ -62,17 +63,15 @@ class Trie:
                 self.size += 200
                 child = upper
             node, at = child, at + len(child.edge)
-        node.owner = self._merged(node.owner, (owner, owner_rows, rows))
+        node.owner = self._merged(node.owner, (owner, rows, place))
         self.size += 200 if node is self.root else 0
 
     def _merged(self, a: tuple | None, b: tuple) -> tuple:
         if a is None:
             return b
-        rows = a[2] + b[2]
-        if a[0] == b[0]:
-            return a[0], a[1] + b[1], rows
-        first = b[0] is None or (a[0] is not None and (a[0] > b[0]) == self.largest)
-        return (*(a if first else b)[:2], rows)
+        first = b[0] is None or (a[0] is not None and (a[0] == b[0] or (a[0] > b[0]) == self.largest))
+        owner, _, place = a if first else b
+        return owner, a[1] + b[1], place
 
     def spill(self, keep: int = 0) -> Iterator[tuple[bytes, tuple]]:
         """Hand out whole subtrees, and free them, until at most ``keep`` bytes are held."""
@@ -92,19 +91,19 @@ class Trie:
             self.root, self.size = Node(b""), 0
 
 
-PARTIAL = "text binary, owner long, owner_rows long, group_size long"
-OWNERS = "text_sha256 string, owner long, owner_rows long, group_size long"
+PARTIAL = "text binary, owner long, group_size long"
+OWNERS = "text_sha256 string, owner long, group_size long"
 
 
 def _batch(rows: list[tuple], first: pa.DataType, names: str) -> pa.RecordBatch:
-    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [first, pa.int64(), pa.int64(), pa.int64()])]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), [first, pa.int64(), pa.int64()])]
     return pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in names.split(", ")])
 
 
 def _batched(found: Iterator[tuple[bytes, tuple]], digest: bool) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for text, owner in found:
-        rows.append(((hashlib.sha256(text).hexdigest() if digest else text), *owner))
+        rows.append(((hashlib.sha256(text).hexdigest() if digest else text), *owner[:2]))
         held += 100 if digest else len(text)
         if held > 8 << 20:
             yield _batch(rows, pa.string() if digest else pa.binary(), OWNERS if digest else PARTIAL)
@@ -116,7 +115,7 @@ def _batched(found: Iterator[tuple[bytes, tuple]], digest: bool) -> Iterator[pa.
 def text_owners(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", largest: bool = False
 ) -> DataFrame:
-    """One row per distinct text: its SHA-256, owner, rows that carry the owner's id, and all rows."""
+    """One row per distinct text: its SHA-256, its owner and its number of rows."""
 
     def merge_own_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = Trie(largest)
@@ -130,12 +129,12 @@ def text_owners(
     def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie, before = Trie(largest), None
         for batch in batches:
-            for *key, text, owner, owner_rows, rows in zip(*batch.columns):
+            for *key, text, owner, rows in zip(*batch.columns):
                 key = [k.as_py() for k in key]
                 # Rows come sorted by length and hash: when these change, no held text can recur.
                 if key != before and trie.size > TRIE_BYTES:
                     yield from _batched(trie.spill(), True)
-                trie.insert(text.as_py(), owner.as_py(), owner_rows.as_py(), rows.as_py())
+                trie.insert(text.as_py(), owner.as_py(), rows.as_py())
                 before = key
         yield from _batched(trie.spill(), True)
 
@@ -176,12 +175,37 @@ def exact_duplicates(
 def distinct_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", largest: bool = False
 ) -> DataFrame:
-    """``docs`` with one row for each distinct text; all columns are kept."""
-    owners = stored(text_owners(docs, id_column, text_column, largest).filter("group_size > 1"), "text-owners")
-    row = docs.select(F.struct("*").alias("row"), _digest(text_column).alias("text_sha256"))
-    joined = row.join(owners, "text_sha256", "left")
-    kept = joined.filter(F.col("group_size").isNull() | F.col(f"row.{id_column}").eqNullSafe(F.col("owner")))
-    once = kept.filter(F.coalesce("owner_rows", F.lit(1)) == 1)
-    # Only rows that repeat the id that stays are compared once more.
-    repeated = kept.filter("owner_rows > 1").dropDuplicates(["text_sha256"])
-    return once.unionByName(repeated).select("row.*")
+    """``docs`` with one row for each distinct text; all columns are kept.
+
+    The rules are those of ``exact_duplicates``, and of repeated rows one stays.  Whole rows move
+    once, and only one of each text and task.
+    """
+    id_at, text_at = docs.columns.index(id_column), docs.columns.index(text_column)
+
+    def first_rows(batches: Iterator[pa.RecordBatch], sorted_rows: bool) -> Iterator[pa.RecordBatch]:
+        trie, held, size, before = Trie(largest), [], 0, None
+
+        def owners() -> Iterator[pa.RecordBatch]:
+            places = sorted(owner[2] for _, owner in trie.spill())
+            for number, group in itertools.groupby(places, key=lambda p: p[0]):
+                yield held[number].take(pa.array([row for _, row in group]))
+
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            rows, lengths, hashes = batch.columns
+            texts = rows.field(text_at).cast(pa.binary())
+            for i, (doc_id, text, *key) in enumerate(zip(rows.field(id_at), texts, lengths, hashes)):
+                # Sorted rows may only go when the length or hash changes, others at any time.
+                if size > 2 * TRIE_BYTES and (not sorted_rows or key != before):
+                    yield from owners()
+                    held, size = [batch], 0
+                trie.insert(text.as_py() or b"", doc_id.as_py(), place=(len(held) - 1, i))
+                before = key
+        yield from owners()
+
+    text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
+    keyed = docs.select(F.struct("*").alias("row"), F.length(text).alias("n"), F.xxhash64(text).alias("h"))
+    once_per_task = keyed.mapInArrow(lambda batches: first_rows(batches, False), keyed.schema)
+    dealt = once_per_task.repartition("n", "h").sortWithinPartitions("n", "h")
+    return dealt.mapInArrow(lambda batches: first_rows(batches, True), keyed.schema).select("row.*")

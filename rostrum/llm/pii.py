@@ -24,7 +24,7 @@ from rostrum.llm.common import bounded_sample
 KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 20_000
 TRAINING_PLACES = 800
-MOST_ATOMS = 16
+MOST_ATOMS = 24
 NONE = "none"
 
 # A look-behind keeps each pattern from trying every start inside a run that it can't match.

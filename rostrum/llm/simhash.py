@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.common import checkpointed
+from rostrum.llm.common import checkpointed, stored
 from rostrum.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -216,4 +216,4 @@ def one_per_group(docs: DataFrame, **options) -> DataFrame:
     id_column = options.get("id_column", "doc_id")
     found = near_duplicates(docs, **options).filter(F.col("component_id") != F.col("doc_id"))
     others = found.select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(checkpointed(others), id_column, "left_anti")
+    return docs.join(stored(others, "near-copies"), id_column, "left_anti")
