@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import join_sentences, split_sentences
+from rostrum.session import ensure_checkpoint_dir
 
 TEXT_COLUMNS = ["motion", "topic_name", "post_type", "describe"]
 ARRAY_COLUMNS = ["points_for", "points_against"]
@@ -78,13 +79,17 @@ def memory_lookup(memory: DataFrame, target: str = "vi") -> DataFrame:
     """``(sentence, translation)``: one usable translation per sentence for ``target``.
 
     Repeated memory rows carry the same translation, so any one of them is kept; rows with a null
-    translation are unusable.  The aggregate combines repeats map-side.
+    translation are unusable.  The aggregate combines repeats map-side.  Its result is checkpointed:
+    a join then reads it through an exchange of its own, which lets adaptive execution split the
+    partition of a very common sentence.
     """
-    return (
+    ensure_checkpoint_dir(memory.sparkSession)
+    lookup = (
         memory.filter((F.col("target") == F.lit(target)) & F.col("translation").isNotNull())
         .groupBy("sentence")
         .agg(F.any_value("translation").alias("translation"))
     )
+    return lookup.checkpoint()
 
 
 def lookup_sentences(sentences: DataFrame, lookup: DataFrame) -> DataFrame:

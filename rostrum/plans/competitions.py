@@ -41,12 +41,15 @@ RECORD_COLUMNS = [
 RECORD_COLUMN_NAMES = [c for _, c in RECORD_COLUMNS]
 
 # ISO-8601 date, or date-time with optional fraction and offset ('T' or a space between).
-ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+ISO_DATE_TIME = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
+)
 
 # The local part of such a value: everything before an offset or Z.
 LOCAL_DATE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
 
-BODY_SCHEMA = "struct<motions: array<string>>"
+BODY_SCHEMA = "array<struct<motions: array<string>>>"
+STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
 def parse_feed_timestamp(c: Column) -> Column:
@@ -59,10 +62,16 @@ def parse_feed_timestamp(c: Column) -> Column:
 def parse_pages(pages: DataFrame) -> DataFrame:
     """``(page_number, motions)`` with each record kept as its JSON text.
 
-    A body that is not valid JSON fails the job instead of being read as an empty page.
+    A body that is not exactly one JSON value fails the job instead of being read as an empty page.
+    The reader stops at the end of the first value, so the body is read inside a list and inside an
+    object: what follows the value breaks one of the two.
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"mode": "FAILFAST"})
-    return pages.select("page_number", parsed["motions"].alias("motions"))
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMA, STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"page":'), "body", F.lit("}")), "map<string,string>", STRICT_JSON)
+    single = (F.size(listed) == 1) & F.map_contains_key(held, F.lit("page"))
+    failure = F.raise_error(F.concat(F.lit("Not one JSON value: feed page "), F.col("page_number").cast("string")))
+    motions = F.when(single, listed[0]["motions"]).otherwise(failure.cast("array<string>"))
+    return pages.select("page_number", motions.alias("motions"))
 
 
 def pages_before_first_empty(parsed: DataFrame) -> DataFrame:

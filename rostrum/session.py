@@ -7,8 +7,6 @@ when that setting is absent (a laptop or a test) do we create a private folder a
 
 from __future__ import annotations
 
-import os
-import shutil
 import tempfile
 import uuid
 
@@ -100,54 +98,34 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark uses for ``path``, and the path as it knows it.
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    A path without a scheme belongs to the cluster's default file system, not to the local disk.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, where = _file_system(spark, path)
+    return bool(fs.exists(where))
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    if is_local_path(path):
-        p = local_path(path)
-        if not os.path.isdir(p):
-            return []
-        return sorted(n for n in os.listdir(p) if os.path.isdir(os.path.join(p, n)))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    fs, where = _file_system(spark, path)
+    if not fs.exists(where):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder, on any Hadoop-compatible file system."""
-    if is_local_path(path):
-        return os.path.isdir(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    fs, where = _file_system(spark, path)
+    return bool(fs.exists(where) and fs.getFileStatus(where).isDirectory())
 
 
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (callers pass only paths they wrote)."""
-    if is_local_path(path):
-        shutil.rmtree(local_path(path), ignore_errors=True)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    fs, where = _file_system(spark, path)
+    fs.delete(where, True)
