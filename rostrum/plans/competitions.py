@@ -22,6 +22,7 @@ from rostrum.session import fresh_dir
 from rostrum.sources.sinks import read_table, write_append
 from rostrum.sources.tables import read_input
 
+COMPETITION_DETAILS = ["id", "city", "country", "infoslide", "level", "motion", "region", "round", "tournament", "types"]
 COMPETITION_KEYWORD = "novice"
 
 # Feed record key -> competition column.
@@ -152,16 +153,14 @@ def competition_by_id(spark: SparkSession, base: str) -> DataFrame:
     ids = comps.select("id").filter(F.col("id") % 7 == 0).unionByName(
         spark.createDataFrame([(0,)], "id bigint")
     )
-    cols = ["id", "city", "country", "infoslide", "level", "motion", "region", "round", "tournament", "types"]
-    found = rows_by_ids(comps, ids, cols)
+    found = rows_by_ids(comps, ids, COMPETITION_DETAILS)
     return found.withColumn("types", empty_if_null(F.col("types")))
 
 
 def competition_detail_json(spark: SparkSession, base: str) -> DataFrame:
     """The detail response of each requested competition as JSON, null fields left out."""
     details = competition_by_id(spark, base)
-    cols = ["id", "city", "country", "infoslide", "level", "motion", "region", "round", "tournament", "types"]
-    return to_result_json(details, cols, ["types"])
+    return to_result_json(details, COMPETITION_DETAILS, ["types"])
 
 
 def feed_duplicate_records(spark: SparkSession, base: str) -> DataFrame:

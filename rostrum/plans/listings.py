@@ -19,13 +19,7 @@ from rostrum.operators.checks import assert_empty, orphans, require_not_null, vi
 from rostrum.operators.dedup import assert_unique, latest_per_key
 from rostrum.operators.fill import forward_fill
 from rostrum.operators.keys import prefixed_id, with_serial_id
-from rostrum.operators.tagging import (
-    dictionary_phrases,
-    ngrams,
-    phrases_in_trigrams,
-    remove_stop_words,
-    tokenize,
-)
+from rostrum.operators.tagging import match_phrases, ngrams, remove_stop_words, tokenize
 from rostrum.session import ensure_checkpoint_dir, table_root
 from rostrum.sources.sinks import write_overwrite
 from rostrum.sources.tables import read_input
@@ -141,6 +135,18 @@ def posts_candidates(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def write_posts(cleaned: DataFrame, root: str) -> DataFrame:
+    """Writes complete posts and, apart, those with nulls; returns the posts.
+
+    The latest row of each post is found once and both tables are cut from it.
+    """
+    found = posts_candidates(cleaned)
+    candidates = found.sparkSession.read.schema(found.schema).parquet(write_overwrite(found, f"{root}/post_candidates"))
+    write_overwrite(candidates.filter(any_null(POST_COLUMNS)), f"{root}/quarantine_posts")
+    posts = write_overwrite(candidates.filter(~any_null(POST_COLUMNS)), f"{root}/posts")
+    return found.sparkSession.read.schema(found.schema).parquet(posts)
+
+
 def any_null(columns: list[str]) -> Column:
     cond = None
     for c in columns:
@@ -183,11 +189,8 @@ def ngram_table(posts: DataFrame) -> DataFrame:
 
 def amenity_matches(posts: DataFrame, phrases: DataFrame) -> DataFrame:
     """``(post_id, amenities)``: dictionary phrases found in each post's trigrams."""
-    dictionary = phrases.select(F.explode("phrases").alias("phrase")).filter(F.col("phrase").isNotNull())
-    # The dictionary array is projected first: a subquery may not sit inside a lambda.
-    with_dict = post_tokens(posts).withColumn("_phrases", dictionary_phrases(dictionary))
-    found = phrases_in_trigrams(F.col("tokens"), F.col("_phrases"))
-    return with_dict.select("post_id", found.alias("amenities"))
+    dictionary = phrases.select(F.explode("phrases").alias("phrase"))
+    return match_phrases(post_tokens(posts), dictionary, "post_id").withColumnRenamed("phrases", "amenities")
 
 
 def post_amenity_bridge(matches: DataFrame, amenities: DataFrame) -> DataFrame:
@@ -271,11 +274,7 @@ def listing_properties(spark: SparkSession, base: str) -> DataFrame:
 def listing_posts(spark: SparkSession, base: str) -> DataFrame:
     """One typed post per listing id, pointing at its property; null-bearing posts quarantined."""
     cleaned = cleaned_once(spark, base)
-    root = table_root(spark)
-    cand = posts_candidates(cleaned)
-    write_overwrite(cand.filter(any_null(POST_COLUMNS)), f"{root}/quarantine_posts")
-    snap = write_overwrite(cand.filter(~any_null(POST_COLUMNS)), f"{root}/posts")
-    posts = spark.read.parquet(snap)
+    posts = write_posts(cleaned, table_root(spark))
     assert_empty(orphans(posts, properties_from(cleaned), "house_id", "house_id", "posts.house_id"), "orphan post")
     return posts
 
@@ -353,9 +352,7 @@ def load_listing_schema(spark: SparkSession, base: str) -> DataFrame:
     write_overwrite(cleaned.filter(~property_complete(cleaned)), f"{root}/quarantine_properties")
     properties = spark.read.parquet(write_overwrite(properties_from(cleaned), f"{root}/properties"))
 
-    cand = posts_candidates(cleaned)
-    write_overwrite(cand.filter(any_null(POST_COLUMNS)), f"{root}/quarantine_posts")
-    posts = spark.read.parquet(write_overwrite(cand.filter(~any_null(POST_COLUMNS)), f"{root}/posts"))
+    posts = write_posts(cleaned, root)
 
     amenities = spark.read.parquet(write_overwrite(amenities_from(phrases), f"{root}/amenity"))
     bridge_df = post_amenity_bridge(amenity_matches(posts, phrases), amenities)

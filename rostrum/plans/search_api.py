@@ -6,16 +6,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.operators.search import COMPETITION_SEARCH_FIELDS, MOTION_SEARCH_FIELDS, newest_first, search
-from rostrum.plans.competitions import COMPETITION_KEYWORD, competition_rows
+from rostrum.operators.search import (
+    COMPETITION_SEARCH_FIELDS,
+    MOTION_SEARCH_FIELDS,
+    empty_if_null,
+    newest_first,
+    search,
+)
+from rostrum.plans.competitions import COMPETITION_DETAILS, COMPETITION_KEYWORD, competition_rows
 from rostrum.plans.motions import (
+    DETAIL_COLUMNS,
     ENGLISH_KEYWORD,
     VIETNAMESE_KEYWORD,
     motions_table,
     translated_motions,
     vietnamese_table,
 )
+from rostrum.schemas import COMPETITIONS, MOTIONS
 from rostrum.session import ensure_checkpoint_dir
+from rostrum.sources.sinks import read_table
 from rostrum.sources.tables import read_input
 
 
@@ -43,6 +52,34 @@ def search_endpoint(
     return answer(table, "motion", keyword, "posted_on")
 
 
+def stored_table(spark: SparkSession, tables: str, lang: str = "vi", kind: str = "motion") -> DataFrame:
+    """The written table that answers requests of ``kind`` and ``lang``, from the folder ``tables``."""
+    names = {("motion", "en"): "motions", ("motion", "vi"): "motions_vi"}
+    name = "competitions" if kind == "competition" else names[kind, lang]
+    found = read_table(spark, f"{tables}/{name}", COMPETITIONS if kind == "competition" else MOTIONS)
+    if found is None:
+        raise FileNotFoundError(f"no table {name} in {tables}")
+    return found
+
+
+def stored_search(
+    spark: SparkSession, tables: str, keyword: str | None = None, lang: str = "vi", kind: str = "motion"
+) -> DataFrame:
+    """As ``search_endpoint``, but over tables that the motion and feed jobs have written to ``tables``,
+    so a request reads only the searched columns of one table."""
+    return answer(stored_table(spark, tables, lang, kind), kind, keyword, "date" if kind == "competition" else "posted_on")
+
+
+def stored_details(
+    spark: SparkSession, tables: str, ids: list[int], lang: str = "vi", kind: str = "motion"
+) -> DataFrame:
+    """The detail rows of the requested ``ids`` from the written tables; unknown ids give no row."""
+    table = stored_table(spark, tables, lang, kind).filter(F.col("id").isin(ids))
+    if kind == "competition":
+        return table.select(*COMPETITION_DETAILS).withColumn("types", empty_if_null(F.col("types")))
+    return table.select(*DETAIL_COLUMNS)
+
+
 def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     """Six requests answered at once, each row tagged with its request."""
     searched = [*MOTION_SEARCH_FIELDS, "post_date"]
