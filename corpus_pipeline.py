@@ -18,8 +18,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document, the one with the smallest id, of each text."""
-    return exact_dedup.distinct_documents(docs)
+    """Keeps one document, the one with the largest id, of each text."""
+    return exact_dedup.distinct_documents(docs, largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
