@@ -19,7 +19,7 @@ from rostrum.plans.crawl import detail_records_fetched
 from rostrum.plans.motions import clean_motions, translated_motions
 from rostrum.schemas import COMPETITIONS, MOTION_FIELDS, MOTIONS, RAW_LISTINGS, RAW_MOTIONS
 from rostrum.session import fresh_dir
-from rostrum.sources.sinks import OwnSnapshots, read_table, upsert, write_overwrite
+from rostrum.sources.sinks import OwnSnapshots, merge_buckets, read_table, upsert, write_overwrite
 from rostrum.sources.tables import read_input, stream_input
 
 FEED_RECORD_SCHEMA = "page_number bigint, position int, " + ", ".join(
@@ -149,32 +149,30 @@ def stream_refresh(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        merged = upsert(spark, batch, store, ["motion"], "seq", RAW_MOTIONS, retention)
+        merged = merge_buckets(batch, store, ["motion"], _latest_motions, RAW_MOTIONS, retention)
         winners = merged.join(
             batch.select("motion", "seq"),
             merged["motion"].eqNullSafe(batch["motion"]) & (merged["seq"] == batch["seq"]),
             "left_semi",
         )
-        changed_en = clean_motions(winners)
-        _replace_rows(spark, english, changed_en, retention)
-        en_now = read_table(spark, english, MOTIONS)
-        changed_ids = changed_en.select("id")
-        changed_rows = en_now.join(changed_ids, en_now["id"].eqNullSafe(changed_ids["id"]), "left_semi")
-        _replace_rows(spark, vietnamese, translated_motions(changed_rows, memory), retention)
-        batch.unpersist()
+        changed = clean_motions(winners).select(*MOTIONS.fieldNames()).persist()
+        merge_buckets(changed, english, ["id"], _replace_rows, MOTIONS, retention)
+        translated = translated_motions(changed, memory).select(*MOTIONS.fieldNames()).persist()
+        merge_buckets(translated, vietnamese, ["id"], _replace_rows, MOTIONS, retention)
+        for used in (translated, changed, batch):
+            used.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)
 
 
-def _replace_rows(spark: SparkSession, table: str, rows: DataFrame, retention: OwnSnapshots) -> None:
-    """Replace the rows of ``table`` that share an id (null-safe) with ``rows``."""
-    current = read_table(spark, table, MOTIONS)
-    if current is None:
-        write_overwrite(rows.select(*MOTIONS.fieldNames()), table, retention)
-        return
+def _latest_motions(current: DataFrame, batch: DataFrame) -> DataFrame:
+    return latest_per_key(current.unionByName(batch), ["motion"], "seq")
+
+
+def _replace_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """``current`` with ``rows`` in place of those that share an id (null-safe)."""
     ids = rows.select(F.col("id").alias("_id"))
-    kept = current.join(ids, current["id"].eqNullSafe(ids["_id"]), "left_anti")
-    write_overwrite(kept.unionByName(rows.select(*MOTIONS.fieldNames())), table, retention)
+    return current.join(ids, current["id"].eqNullSafe(ids["_id"]), "left_anti").unionByName(rows)
 
 
 def stream_refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:

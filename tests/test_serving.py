@@ -10,7 +10,7 @@ from rostrum.plans import search_api
 from rostrum.plans.competitions import competition_rows
 from rostrum.plans.motions import DETAIL_COLUMNS, motions_table, vietnamese_table
 from rostrum.session import fresh_dir
-from rostrum.sources.sinks import write_overwrite
+from rostrum.sources.sinks import StoredParts, read_table, upsert, write_append, write_overwrite
 
 
 def test_written_tables_answer_like_the_raw_records(spark, odd):
@@ -55,3 +55,22 @@ def test_an_outlying_position_does_not_fill_one_bucket(spark):
     assert filled.filter("v is null").count() == 0
     sizes = [r["count"] for r in with_order_buckets(rows, "seq", 10).groupBy("_bucket").count().collect()]
     assert len(sizes) == 10 and max(sizes) < 2500
+
+
+def test_a_merge_writes_only_the_buckets_it_touches(spark):
+    table = fresh_dir(spark, "merged")
+    rows = lambda first, last, seq: spark.range(first, last).select(F.col("id").alias("k"), F.lit(seq).alias("seq"))
+    assert upsert(spark, rows(0, 1000, 1), table, ["k"], "seq").count() == 1000
+    before = StoredParts(spark, table).by_bucket
+    upsert(spark, rows(7, 8, 2), table, ["k"], "seq")
+    after = StoredParts(spark, table).by_bucket
+    assert len(before) == 32 and sum(before[b] != after[b] for b in before) == 1
+    # Older rows lose, no rows change nothing, and appended rows take part in the next merge.
+    upsert(spark, rows(7, 9, 0), table, ["k"], "seq")
+    upsert(spark, rows(0, 0, 9), table, ["k"], "seq")
+    write_append(rows(1000, 1002, 1), table)
+    assert read_table(spark, table).count() == 1002
+    for seq in range(3, 64, 10):
+        upsert(spark, rows(1001, 1002, seq), table, ["k"], "seq")
+    found = {r.k: r.seq for r in read_table(spark, table).collect()}
+    assert found == {k: 2 if k == 7 else 63 if k == 1001 else 1 for k in range(1002)}
