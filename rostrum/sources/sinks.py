@@ -58,9 +58,7 @@ class StoredParts:
         self.others: list[str] = []
         self.buckets: int | None = None
         self.rewritten = 0  # buckets in the snapshots since the last whole one
-        found = snapshots(spark, table)
-        self.exists = bool(found)
-        for snap in reversed(found):
+        for snap in reversed(snapshots(spark, table)):
             names = list_dirs(spark, snap)
             appended = [f"{snap}/{n}" for n in names if n.startswith("append=")]
             self.others += [a for a in appended if path_exists(spark, f"{a}/_SUCCESS")]
@@ -154,25 +152,26 @@ def merge_buckets(
     def bucket(df: DataFrame):
         return F.lpad(F.pmod(F.xxhash64(*[df[k] for k in key]), F.lit(count)).cast("string"), 6, "0")
 
-    touched = {row[0] for row in updates.select(bucket(updates)).distinct().collect()}
-    whole = bool(parts.others) or not parts.exists or parts.rewritten + len(touched) > 2 * count
-    if whole or 2 * len(touched) > count:
-        whole, folders = True, [*parts.by_bucket.values(), *parts.others]
-    else:
-        folders = [folder for name, folder in parts.by_bucket.items() if name in touched]
+    whole, folders = True, [*parts.by_bucket.values(), *parts.others]
+    if parts.by_bucket and not parts.others:
+        touched = {row[0] for row in updates.select(bucket(updates)).distinct().collect()}
+        whole = 2 * len(touched) > count or parts.rewritten + len(touched) > 2 * count
+        if not touched:
+            return _read(spark, folders, schema).limit(0)
+        if not whole:
+            folders = [folder for name, folder in parts.by_bucket.items() if name in touched]
     if folders:
         current = _read(spark, folders, schema)
         merged = merge(current, updates.select(*current.columns))
     else:
         merged = merge(updates.limit(0), updates)
-    if not touched and parts.exists:
-        return merged.limit(0)
     target = f"{table}/{SNAPSHOT_PREFIX}{_stamp()}-{'all' if whole else 'some'}{count}"
     dealt = merged.withColumn("bucket", bucket(merged)).hint("rebalance", F.col("bucket"))
     dealt.write.mode("errorifexists").partitionBy("bucket").parquet(target)
     if retention is not None:
         retention.record(table, target, whole)
-    return spark.read.schema(merged.schema).parquet(f"{target}/bucket=*") if touched else merged
+    written = [f"{target}/{n}" for n in list_dirs(spark, target) if n.startswith("bucket=")]
+    return _read(spark, written, merged.schema) if written else merged.limit(0)
 
 
 def upsert(
