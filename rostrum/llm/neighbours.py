@@ -6,6 +6,10 @@ bucket is the tuple of its rounded random projections.  A query visits buckets i
 they are likely to hold near vectors: by the squared distance from the query's own projections to
 the bucket's walls.  It stops in each table when the buckets visited hold enough vectors.  All
 candidates of all tables are ranked by their exact inner product.
+
+How many vectors are enough is measured: a bounded sample of the queries is compared with every
+vector, and the visits reach as far as it takes to find the wanted share of the sample's true
+neighbours.  Where that is half of all vectors or more, every query is compared with all of them.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
@@ -26,7 +30,8 @@ HASHES = 4
 WIDTH = 1.5
 # Rounded projections are clipped to this many values, which bounds the number of buckets.
 STEPS = 9
-VISITED_VECTORS = 49_152
+RECALL = 0.95
+MEASURED_QUERIES = 256
 CHUNK = 8192
 QUERY_BLOCK = 512
 ROWS = 2048
@@ -55,8 +60,8 @@ class Hashing:
         steps = np.clip(np.floor(self.places(vectors, False)).astype(np.int64) + STEPS // 2, 0, STEPS - 1)
         return steps @ STEPS ** np.arange(self.hashes) + np.arange(self.tables) * STEPS**self.hashes
 
-    def visits(self, queries: np.ndarray, enough: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each table, the query numbers and the buckets that they visit."""
+    def orders(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each table and query, the buckets in order of visit and the number of vectors before each."""
         places = self.places(queries, True)
         for table in range(self.tables):
             mine = self.buckets // STEPS**self.hashes == table
@@ -70,9 +75,27 @@ class Hashing:
                 below = np.where(walls[None, :, h] == -(STEPS // 2), 0, below)
                 away += np.maximum(0, np.maximum(below, above)) ** 2
             order = np.argsort(away, axis=1, kind="stable")
-            before = np.cumsum(counts[order], axis=1) - counts[order]
+            yield buckets[order], np.cumsum(counts[order], axis=1) - counts[order]
+
+    def visits(self, queries: np.ndarray, enough: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each table, the query numbers and the buckets that they visit."""
+        for buckets, before in self.orders(queries):
             query, rank = np.nonzero(before < enough / self.tables)
-            yield query, buckets[order[query, rank]]
+            yield query, buckets[query, rank]
+
+    def enough_for(self, recall: float, queries: np.ndarray, query: np.ndarray, near: np.ndarray) -> int:
+        """How many vectors to visit so that the share ``recall`` of true neighbours is found.
+
+        Row i of ``near`` holds the buckets, one for each table, of a true neighbour of ``queries[query[i]]``.
+        """
+        first = np.full(len(near), np.iinfo(np.int64).max)
+        for table, (buckets, before) in enumerate(self.orders(queries)):
+            for q in range(len(queries)):
+                mine = np.flatnonzero(query == q)
+                by_bucket = np.argsort(buckets[q])
+                place = by_bucket[np.searchsorted(buckets[q], near[mine, table], sorter=by_bucket)]
+                first[mine] = np.minimum(first[mine], before[q, place])
+        return self.tables * (int(np.sort(first)[int(np.ceil(recall * len(first))) - 1]) + 1)
 
 
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str, is_query: Column) -> DataFrame:
@@ -94,13 +117,16 @@ def nearest_neighbours(
     tables: int = TABLES,
     hashes: int = HASHES,
     width: float = WIDTH,
-    visited_vectors: int = VISITED_VECTORS,
+    recall: float = RECALL,
+    visited_vectors: int | None = None,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the nearest found for each row that ``is_query`` marks.
 
     ``score`` is the inner product in double precision; equal scores rank the smaller id first.  A
-    query visits about ``visited_vectors`` vectors, so smaller tables are searched whole, and the
-    work for a query does not grow with the table.
+    query visits as many vectors as finding the share ``recall`` of the true neighbours takes, measured
+    on a sample of the queries, or about ``visited_vectors`` when that is given.  The less the vectors
+    cluster, the more that is; tables with few queries, and those where it is half of the vectors or
+    more, are searched whole and exactly.
 
     Vectors that are null, zero or hold null or non-finite components take no part, neither do rows
     without an id nor vectors of another length than the most common one.  Rows that share an id
@@ -113,21 +139,62 @@ def nearest_neighbours(
     longest = usable.agg(F.max("norm")).first()[0] or 1.0
     single = isinstance(usable.schema["vector"].dataType.elementType, FloatType)
     kind = np.dtype("<f4" if single else "<f8")
-    hashing = Hashing(dimensions or 0, longest, tables, hashes, width)
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
-    def occupied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found, counts = np.unique(hashing.own_buckets(matrix(batch.column(0))), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["bucket", "vectors"])
-
-    # At most tables * STEPS ** hashes rows, whatever the number of vectors.
-    sizes = usable.select("vector").mapInArrow(occupied, "bucket long, vectors long").groupBy("bucket").sum("vectors")
-    sizes = np.array(sorted(tuple(r) for r in sizes.collect()), np.int64).reshape(-1, 2)
-    hashing.buckets, hashing.counts = sizes[:, 0], sizes[:, 1]
+    def filled(hashing: Hashing) -> Hashing:
+        def occupied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    found, counts = np.unique(hashing.own_buckets(matrix(batch.column(0))), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["bucket", "vectors"])
+
+        # At most tables * STEPS ** hashes rows, whatever the number of vectors.
+        sizes = usable.select("vector").mapInArrow(occupied, "bucket long, vectors long").groupBy("bucket").sum("vectors")
+        sizes = np.array(sorted(tuple(r) for r in sizes.collect()), np.int64).reshape(-1, 2)
+        hashing.buckets, hashing.counts = sizes[:, 0], sizes[:, 1]
+        return hashing
+
+    def measured(hashing: Hashing, asked: list[Row]) -> int:
+        """How many vectors the queries ``asked`` have to visit."""
+        ids, queries = np.array([r.vec_id for r in asked]), np.array([r.vector for r in asked], np.float64)
+
+        def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, CHUNK):
+                    part = batch.slice(at, CHUNK)
+                    own, rows = part.column(0).to_numpy(), matrix(part.column(1))
+                    found = nearest(ids, queries, own, rows, neighbours)
+                    by_id = np.argsort(own)
+                    row = by_id[np.searchsorted(own, found.column(1).to_numpy(), sorter=by_id)]
+                    buckets = pa.array(list(hashing.own_buckets(rows)[row]), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([*found.columns, buckets], ["query_id", "vec_id", "score", "buckets"])
+
+        schema = "query_id long, vec_id long, score double, buckets array<long>"
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        near = usable.select("vec_id", "vector").mapInArrow(compare_all, schema).withColumn("rank", F.row_number().over(order))
+        near = near.filter(F.col("rank") <= neighbours).select("query_id", "buckets").collect()
+        number = {query_id: i for i, query_id in enumerate(ids.tolist())}
+        return hashing.enough_for(recall, queries, np.array([number[r.query_id] for r in near]), np.array([r.buckets for r in near]))
+
+    # Without hashes all vectors share one bucket, which every query visits.
+    whole = Hashing(dimensions or 0, longest, 1, 0, width)
+    if visited_vectors is None:
+        asked = usable.filter("is_query").dropDuplicates(["vec_id"]).select("vec_id", "vector")
+        asked = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES + 1).collect()
+        hashing = whole
+        if len(asked) > MEASURED_QUERIES:
+            hashing = filled(Hashing(dimensions, longest, tables, hashes, width))
+            visited_vectors = measured(hashing, asked[:MEASURED_QUERIES])
+            # Many small buckets cost more a vector than whole chunks do.
+            if 2 * visited_vectors >= hashing.counts.sum() // tables:
+                hashing = whole
+    else:
+        hashing = filled(Hashing(dimensions or 0, longest, tables, hashes, width))
+    if hashing is whole:
+        visited_vectors = 1
+        filled(whole)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each vector and table, and one for each query and chunk that it visits."""

@@ -59,6 +59,19 @@ def test_nearest_neighbours(spark):
     assert hits / len(found) >= 0.9
 
 
+def test_recall_holds_on_a_large_table_without_clusters(spark):
+    vector = F.array(*(F.randn(i).cast("float") for i in range(64)))
+    table = neighbours.stored(spark.range(0, 120_000, 1, 8).select(F.col("id").alias("vec_id"), vector.alias("embedding")), "random")
+    points = np.array([r.embedding for r in table.orderBy("vec_id").collect()], np.float32)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") % 400 == 0).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(group.vec_id) & set(np.argpartition(-scores, 20)[:20]))
+    assert len(found) == 300 * 20 and hits / len(found) >= 0.9
+
+
 def test_few_and_no_vectors(spark):
     few = _vectors(spark, [(0, [1.0, 0.0], 0), (20, [1.0, 1.0], 0), (3, [0.0, 2.0], 0)])
     found = neighbours.nearest_neighbours(few, F.col("vec_id") % 20 == 0).collect()
