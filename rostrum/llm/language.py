@@ -149,12 +149,15 @@ def identify(docs: DataFrame, profiles: Profiles, id_column: str = "doc_id", tex
 
 
 def keep_identified(docs: DataFrame, profiles: Profiles, text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose language can't be told; all columns are kept."""
+    """``docs`` without the rows whose text has no letters, so that no language can be told.
+
+    All columns are kept.  Texts with letters stay also when no language was learned.
+    """
     at = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = profiles.predict(batch.column(at).to_pylist())
-            yield batch.filter(pa.array([n != UNKNOWN for n in names]))
+            found = text_vectors([t or "" for t in batch.column(at).to_pylist()], profiles.vectors.shape[1])
+            yield batch.filter(pa.array(found.any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)

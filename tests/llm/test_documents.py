@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from rostrum.llm import exact_dedup, language, mixing, packing, pii, quality, simhash, toxicity
 from tests.llm.conftest import sentence
@@ -189,6 +190,13 @@ def test_languages(spark, odd_documents, no_documents):
     assert {r.lang_pred for r in language.identify(odd_documents, empty).collect()} == {"und"}
 
 
+def test_documents_with_letters_stay_when_none_names_a_language(odd_documents):
+    unnamed = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(unnamed, language.learn_profiles(unnamed))
+    gone = {r.doc_id for r in unnamed.select("doc_id").subtract(kept.select("doc_id")).collect()}
+    assert gone == {200, 201, 202, 205}
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents: every fourth is junk, every fifth insults in one of two invented words."""
