@@ -11,14 +11,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rostrum.functions.text import join_sentences, split_sentences
+from rostrum.functions.text import UNICODE_WS_RUN, join_sentences, split_sentences
 from rostrum.session import ensure_checkpoint_dir
 
 TEXT_COLUMNS = ["motion", "topic_name", "post_type", "describe"]
 ARRAY_COLUMNS = ["points_for", "points_against"]
+# What it costs to leave a word untranslated.
+UNTRANSLATED_COST = 10_000
 
 
 def _units(text_cols: list[str], array_cols: list[str]) -> Column:
@@ -188,3 +191,77 @@ def backfill_memory(
     distinct = missing.select("sentence").filter(F.col("sentence").isNotNull()).distinct()
     fresh = distinct.mapInPandas(run, "target string, sentence string, translation string")
     return memory.select("target", "sentence", "translation").unionByName(fresh)
+
+
+def cheapest_translation(words: list[str], entries: dict[tuple[int, int], tuple[int, list[str]]]) -> str:
+    """The translation with the lowest summed cost; among equal sums the smallest text.
+
+    ``entries`` holds, by first word and number of words, a phrase's lowest cost and the translations
+    at that cost.  A single word may stay as written.
+    """
+    longest = max((n for _, n in entries), default=1)
+    by_start: dict[int, list[tuple[int, int, str]]] = {}
+    for (start, n), (cost, texts) in entries.items():
+        by_start.setdefault(start, []).extend((n, cost, text) for text in texts)
+    # The best (cost, text) of the words from each place on, from the end; only the next few are needed.
+    best = {len(words): (0, "")}
+    for start in range(len(words) - 1, -1, -1):
+        choices = [*by_start.get(start, []), (1, UNTRANSLATED_COST, words[start])]
+        least = min(cost + best[start + n][0] for n, cost, _ in choices)
+        best[start] = least, min(
+            text if start + n == len(words) else f"{text} {best[start + n][1]}"
+            for n, cost, text in choices
+            if cost + best[start + n][0] == least
+        )
+        best.pop(start + longest, None)
+    return best[0][1]
+
+
+def translate_with_model(sentences: DataFrame, model: DataFrame, target: str = "vi") -> DataFrame:
+    """``(sentence, translation)`` for each distinct non-null sentence, by a phrase model.
+
+    ``model`` has the columns ``target, phrase, translation, cost``; a phrase is lower-case words joined
+    by single spaces.  Only the entries whose phrase occurs in a sentence are joined.  The translation
+    is the cheapest way to cut the sentence into phrases, see ``cheapest_translation``.
+    """
+    ensure_checkpoint_dir(sentences.sparkSession)
+    words = F.filter(F.split("sentence", UNICODE_WS_RUN), lambda w: w != "")
+    distinct = sentences.select("sentence").filter(F.col("sentence").isNotNull()).distinct()
+    # Numbered, so that the phrases of a long sentence don't each carry it.
+    numbered = distinct.select(F.monotonically_increasing_id().alias("number"), "sentence", words.alias("words")).checkpoint()
+    model = model.filter(F.col("target") == target)
+    lengths = sorted(r.n for r in model.select(F.size(F.split("phrase", " ")).alias("n")).distinct().collect())
+
+    def phrases(n: int) -> Column:
+        starts = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n)).otherwise(F.array().cast("array<int>"))
+        text = lambda i: F.lower(F.array_join(F.slice("words", i + 1, n), " "))
+        return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(n).alias("n"), text(i).alias("phrase")))
+
+    places = numbered.select("number", F.explode_outer(F.concat(*map(phrases, lengths or [1]))).alias("p"))
+    places = places.select("number", "p.start", "p.n", "p.phrase").filter(F.col("phrase").isNotNull())
+    found = model.join(places.select("phrase").distinct(), "phrase", "left_semi")
+    # Checkpointed for the same reason as ``memory_lookup``: common phrases can be split.
+    entries = found.groupBy("phrase", "cost").agg(F.collect_set("translation").alias("texts"))
+    entries = entries.groupBy("phrase").agg(F.min(F.struct("cost", "texts")).alias("entry")).checkpoint()
+    hits = places.join(entries, "phrase").groupBy("number").agg(F.collect_list(F.struct("start", "n", "entry")).alias("hits"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for words, hits in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                entries = {(h["start"], h["n"]): (h["entry"]["cost"], h["entry"]["texts"]) for h in hits or []}
+                texts.append(cheapest_translation(words, entries))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["sentence", "translation"])
+
+    joined = numbered.join(hits, "number", "left").select("sentence", "words", "hits")
+    return joined.mapInArrow(run, "sentence string, translation string")
+
+
+def merge_memory(memory: DataFrame, fresh: DataFrame, target: str = "vi") -> DataFrame:
+    """The translation memory with the ``fresh`` translations, one row per target and sentence.
+
+    ``fresh`` holds sentences the memory can't translate, so it only adds pairs or fills nulls.
+    """
+    added = fresh.select(F.lit(target).alias("target"), "sentence", "translation")
+    both = memory.select("target", "sentence", "translation").unionByName(added)
+    return both.groupBy("target", "sentence").agg(F.max("translation").alias("translation"))

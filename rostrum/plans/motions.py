@@ -33,11 +33,13 @@ from rostrum.operators.translate import (
     backfill_memory,
     lookup_sentences,
     memory_lookup,
+    merge_memory,
     missing_sentences,
     sentence_table,
     translate_rows,
+    translate_with_model,
 )
-from rostrum.schemas import MOTION_FIELDS, MOTIONS
+from rostrum.schemas import MOTION_FIELDS, MOTIONS, TRANSLATION_MEMORY
 from rostrum.session import ensure_checkpoint_dir, table_root
 from rostrum.sources.sinks import write_overwrite
 from rostrum.sources.tables import read_input
@@ -405,3 +407,24 @@ def machine_translate_misses(
     extended = backfill_memory(memory, missing, backend)
     snap = write_overwrite(extended, memory_table or f"{table_root(spark)}/translation_memory")
     return spark.read.parquet(snap)
+
+
+def _backfilled(spark: SparkSession, base: str) -> tuple[DataFrame, str]:
+    """The stored model's translations of the sentences the memory lacks, and the written merged memory."""
+    memory = read_input(spark, base, "translation_memory")
+    missing = missing_sentences(sentence_table(motions_table(spark, base, TRANSLATED)), memory_lookup(memory))
+    fresh = translate_with_model(missing, read_input(spark, base, "translation_model")).checkpoint()
+    snap = write_overwrite(merge_memory(memory, fresh), f"{table_root(spark)}/translation_memory")
+    log.info("translation memory: %d sentences added", fresh.count())
+    return fresh, snap
+
+
+def translate_misses(spark: SparkSession, base: str) -> DataFrame:
+    """Translate the sentences the memory lacks with the stored phrase model, add them to the memory,
+    and return them."""
+    return _backfilled(spark, base)[0]
+
+
+def translation_backfill(spark: SparkSession, base: str) -> DataFrame:
+    """The whole translation memory after the stored phrase model has filled its gaps, as written."""
+    return spark.read.schema(TRANSLATION_MEMORY).parquet(_backfilled(spark, base)[1])

@@ -84,6 +84,11 @@ RAW_LISTINGS = _s(
 # Stored sentence translations (target language, source sentence, translation).
 TRANSLATION_MEMORY = _s(("target", StringType()), ("sentence", StringType()), ("translation", StringType()))
 
+# Entries of a phrase translation model; a lower cost is better.
+TRANSLATION_MODEL = _s(
+    ("target", StringType()), ("phrase", StringType()), ("translation", StringType()), ("cost", LongType())
+)
+
 # Crawl rules: longest matching prefix decides, allow wins a tie.
 ROBOTS_RULES = _s(("host", StringType()), ("path_prefix", StringType()), ("allow", BooleanType()))
 
@@ -141,6 +146,7 @@ TABLE_SCHEMAS = {
     "feed_pages": FEED_PAGES,
     "raw_listings": RAW_LISTINGS,
     "translation_memory": TRANSLATION_MEMORY,
+    "translation_model": TRANSLATION_MODEL,
     "robots_rules": ROBOTS_RULES,
     "amenity_phrases": AMENITY_PHRASES,
 }

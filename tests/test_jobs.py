@@ -70,3 +70,40 @@ def test_backfilled_memory_translates_every_sentence(spark, sf001):
     assert missing_sentences(sentences, memory_lookup(memory)).isEmpty()
     added = memory.filter(F.col("translation").startswith("[vi] "))
     assert added.count() == added.select("sentence").distinct().count() > 0
+
+
+def test_phrase_model_picks_the_cheapest_cut(spark):
+    import itertools
+
+    from rostrum.operators.translate import translate_with_model
+
+    # Made-up entries with ties, repeats, a prefix of another translation and a foreign target.
+    model = [("vi", "a", "x", 5), ("vi", "a", "x y", 5), ("vi", "a", "w", 6), ("vi", "b c", "q", 7), ("vi", "b", "z", 3),
+             ("vi", "c", "r", 4), ("vi", "a b c", "long", 12), ("en", "d", "d", 1), ("vi", "a", "x", 5), ("vi", "d e", "u", 20_001)]
+    sentences = ["A b\u00a0 C", "a a b", "d e", "D", "b c a d", "c"]
+    expected = {}
+    for sentence in sentences:
+        words, found = sentence.split(), []
+        for cuts in itertools.product([0, 1], repeat=len(words) - 1):
+            edges = [0, *(i + 1 for i, c in enumerate(cuts) if c), len(words)]
+            chunks = [words[a:b] for a, b in zip(edges, edges[1:])]
+            options = [[(c, t) for g, p, t, c in model if g == "vi" and p == " ".join(k).lower()]
+                       + [(10_000, k[0])] * (len(k) == 1) for k in chunks]
+            found += [(sum(c for c, _ in o), " ".join(t for _, t in o)) for o in itertools.product(*options)]
+        expected[sentence] = min(found)[1]
+    entries = spark.createDataFrame(model, "target string, phrase string, translation string, cost long")
+    rows = spark.createDataFrame([(s,) for s in [*sentences, "c", None]], "sentence string")
+    got = [tuple(r) for r in translate_with_model(rows, entries).collect()]
+    assert len(got) == len(sentences) and dict(got) == expected
+
+
+def test_backfill_fills_every_gap_and_keeps_the_rest(spark, sf001):
+    from rostrum.operators.translate import memory_lookup, missing_sentences, sentence_table
+
+    old = motions.read_input(spark, sf001, "translation_memory")
+    merged = motions.translation_backfill(spark, sf001)
+    assert merged.count() == merged.select("target", "sentence").distinct().count()
+    assert old.filter("translation is not null").distinct().exceptAll(merged).isEmpty()
+    assert missing_sentences(sentence_table(motions.motions_table(spark, sf001)), memory_lookup(merged)).isEmpty()
+    fresh = motions.translate_misses(spark, sf001)
+    assert _same_rows(fresh.select("sentence"), motions.untranslated_sentences(spark, sf001).select("sentence"))
