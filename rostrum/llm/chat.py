@@ -97,12 +97,14 @@ def example_texts(formatted: DataFrame, examples: DataFrame) -> DataFrame:
     return joined.groupBy(*examples.columns).agg(text.alias("text"))
 
 
-def conversation_digests(formatted: DataFrame) -> DataFrame:
+def conversation_digests(formatted: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """What a reader gets back from the formatted text of each conversation.
 
-    ``turns_sha256`` covers role, newline, text and newline of each turn, ``loss_sha256`` all text
-    under the loss mask.  Pieces are read in order as a stream; a conversation is never held whole.
+    ``turns_sha256`` covers role, newline, text and newline of each turn, ``loss_sha256`` the text that
+    the ``examples`` train on, by default one example per assistant turn.  Their offsets are looked up in
+    the shared text, which is read in order as a stream; a conversation is never held whole.
     """
+    examples = reply_examples(formatted) if examples is None else examples
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
@@ -112,25 +114,32 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[list] = []
+        piece = ""
         for batch in batches:
-            for conv_id, piece, start, loss_start, loss_end in zip(*(c.to_pylist() for c in batch.columns)):
+            for conv_id, text_piece, start, loss_start, loss_end in zip(*(c.to_pylist() for c in batch.columns)):
                 if not rows or rows[-1][0] != conv_id:
                     if len(rows) >= 1000:
                         yield table(rows)
                         rows = []
                     rows.append([conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0])
                 now = rows[-1]
-                role, text = read_piece(piece)
-                now[1] += 1
-                now[2].update(f"{role}\n{text}\n".encode())
-                if loss_start is not None:
+                if text_piece is None:
+                    # An example, right behind the piece that it trains on.
                     trained = unescape(piece[loss_start - start : loss_end - start])
                     now[3] += len(trained)
                     now[4].update(trained.encode())
+                    continue
+                piece = text_piece
+                role, text = read_piece(piece)
+                now[1] += 1
+                now[2].update(f"{role}\n{text}\n".encode())
                 now[5] += len(piece)
         if rows:
             yield table(rows)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    none = F.lit(None).cast("long")
+    pieces = formatted.select("conv_id", "position", "piece", "start", none.alias("loss_start"), none.alias("loss_end"))
+    both = pieces.unionByName(examples, allowMissingColumns=True)
+    ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", "position", F.col("loss_start").asc_nulls_first())
     return ordered.select(F.col("conv_id").cast("long"), "piece", "start", "loss_start", "loss_end").mapInArrow(run, schema)

@@ -32,6 +32,9 @@ def test_conversations_read_back_exactly(spark):
     for example in examples:
         assert example.text.endswith(chat.END) and len(example.text) == example.loss_end + len(chat.END)
     assert chat.conversation_digests(chat.format_turns(turns.limit(0))).count() == 0
+    one = chat.reply_examples(formatted).filter("conv_id = 1 and position = 2")
+    trained = {r.conv_id: r.loss_sha256 for r in chat.conversation_digests(formatted, one).collect()}
+    assert trained == {i: hashlib.sha256(TRICKY[1].encode() if i == 1 else b"").hexdigest() for i in (1, 2, 3)}
 
 
 def _vectors(spark, rows):
