@@ -86,6 +86,30 @@ def places(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def open_places(text: str, taken: list[Span]) -> list[tuple[int, int]]:
+    """The places of ``text`` outside the ``taken`` spans, which come by start.
+
+    What is left of a place beside such spans counts when it is a place by itself.
+    """
+    found, first = [], 0
+    for start, end in places(text):
+        while first < len(taken) and taken[first][2] <= start:
+            first += 1
+        at, k, parts = start, first, []
+        while k < len(taken) and taken[k][0] < end:
+            parts.append((at, taken[k][0]))
+            at = max(at, taken[k][2])
+            k += 1
+        if at == start:
+            found.append((start, end))
+            continue
+        for a, b in [*parts, (at, end)]:
+            left = text[a:b].lstrip(" .-)")
+            a = b - len(left)
+            found += [(a + x, a + y) for x, y in places(left.rstrip(" .-("))]
+    return sorted(set(found))
+
+
 def span_features(atoms: list[str], start: int, end: int) -> list[str]:
     """Features of the whole span of atoms from ``start`` to ``end``."""
     span = atoms[start:end]
@@ -246,9 +270,8 @@ def find_personal_data(text: str, field: SpanField) -> tuple[list[Span], list[Sp
     """The patterns' spans, and all spans."""
     base = pattern_spans(text)
     added = []
-    for start, end in places(text):
-        if all(end <= a or start >= b for a, _, b in base):
-            added += [(start + a, kind, start + b) for a, kind, b in field.decode(text[start:end])]
+    for start, end in open_places(text, base):
+        added += [(start + a, kind, start + b) for a, kind, b in field.decode(text[start:end])]
     return base, sorted({*base, *added}, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
