@@ -81,7 +81,7 @@ ATOM = re.compile(r"[0-9]+|[^\W0-9_]+|.", re.DOTALL)
 
 def places(text: str) -> list[tuple[int, int]]:
     found = [m.span() for m in DIGIT_PLACE.finditer(text)] if DIGIT.search(text) else []
-    if "dot" in text or "DOT" in text or "Dot" in text:
+    if "dot" in text.lower():
         found += [m.span() for m in SPELT_PLACE.finditer(text)]
     return sorted(found)
 
@@ -143,9 +143,9 @@ class SpanField:
     def segments(self, atoms: list[str]) -> list[tuple[int, int, str, list[tuple[str, str]]]]:
         """All candidate spans by their end; whatever is not personal data is one atom at a time.
 
-        A candidate has at least seven digits, or is spelt with "at" and "dot".
+        A candidate has at least seven digits, or is spelt with "at" and "dot" in any case.
         """
-        out = []
+        out, lower = [], [a.lower() for a in atoms]
         digits = np.concatenate([[0], np.cumsum([len(a) if a.isdigit() else 0 for a in atoms])])
         for end in range(1, len(atoms) + 1):
             atom = atoms[end - 1]
@@ -155,7 +155,7 @@ class SpanField:
                 span = atoms[start:end]
                 if " " in (span[0], span[-1]):
                     continue
-                if digits[end] - digits[start] >= 7 or ("at" in span and "dot" in span):
+                if digits[end] - digits[start] >= 7 or ("at" in lower[start:end] and "dot" in lower[start:end]):
                     features = span_features(atoms, start, end)
                     out += ((start, end, kind, [(kind, f) for f in features]) for kind in KINDS)
         return out

@@ -273,6 +273,8 @@ def test_personal_data_in_other_forms(spark, odd_documents, no_documents):
     find = lambda text: [(kind, text[a:b]) for a, kind, b in pii.find_personal_data(text, field)[1]]
     assert find("call (559) 555-3817 now") == [("phone", "(559) 555-3817")]
     assert find("ask jane.doe at mail3 dot example dot com") == [("email", "jane.doe at mail3 dot example dot com")]
+    for spelt in ("JANE AT EXAMPLE DOT COM", "jane [At] example [Dot] com", "Jane aT example dOT com"):
+        assert find(f"ask {spelt}") == [("email", spelt)]
     assert find("on 2021-03-04 12:00, 20 000 000 people") == []
     assert find("10.0.0.1 415-555-2671") == [("ip", "10.0.0.1"), ("phone", "415-555-2671")]
     assert find("4111 1111 1111 1111 (415) 555-2671") == [("card", "4111 1111 1111 1111"), ("phone", "(415) 555-2671")]
