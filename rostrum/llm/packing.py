@@ -33,6 +33,8 @@ CONTEXT_SIZES = (256, 512, 1024, 2048)
 STEP_TOKENS = 131_072
 BLOCK_TOKENS = 2_097_152
 END_ID = 1
+# The vocabulary's special token, which has an id of its own also inside a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
@@ -57,13 +59,13 @@ def vocabulary(path: str | None = None) -> bytes:
 
 
 class TextEncoder:
-    """Encodes texts; strings of special tokens inside a text are ordinary text."""
+    """Encodes texts; the string of a special token inside a text gives that token's id."""
 
     def __init__(self, ranks: bytes):
         pairs = (line.split() for line in ranks.splitlines())
         merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.full, self.simple = (
-            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+            tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
             for name, pattern in (("full", SPLIT_PATTERN), ("simple", SIMPLE_PATTERN))
         )
 
@@ -74,7 +76,9 @@ class TextEncoder:
             cut = WORD_START.search(text, at + step) if len(text) - at > step else None
             part = text[at : cut.start() if cut else len(text)]
             encoding = self.full if REPEATED_SPACE.search(part) else self.simple
-            yield array("I", encoding.encode_ordinary(part)).tobytes()
+            special = any(token in part for token in SPECIAL_TOKENS)
+            ids = encoding.encode(part, allowed_special="all") if special else encoding.encode_ordinary(part)
+            yield array("I", ids).tobytes()
             at += len(part)
 
 

@@ -21,7 +21,6 @@ def test_packing_holds_every_token_once(odd_documents, no_documents):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ranks = packing.vocabulary()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for row in packing.pack_documents(odd_documents, ranks).collect():
@@ -50,8 +49,11 @@ def test_packing_holds_every_token_once(odd_documents, no_documents):
 @pytest.mark.parametrize("step", [1, 3, 1 << 20])
 def test_long_texts_are_encoded_in_parts_without_a_seam(step):
     encoder = packing.text_encoder(packing.vocabulary())
-    for text in ["a  b", "a \n b  \n\n c", "  x ", "don't  stop's <|endoftext|> é é", "\t a\u0085 b", sentence(3)]:
-        assert b"".join(encoder.chunks(text, step)) == np.array(encoder.full.encode_ordinary(text), "<u4").tobytes()
+    special = ["don't  stop's <|endoftext|> é é", "a  <|endoftext|><|endoftext|>  b", "a <|endoftext|> b"]
+    for text in ["a  b", "a \n b  \n\n c", "  x ", *special, "\t a\u0085 b", sentence(3)]:
+        whole = encoder.full.encode(text, allowed_special="all")
+        assert b"".join(encoder.chunks(text, step)) == np.array(whole, "<u4").tobytes()
+        assert whole.count(50256) == text.count("<|endoftext|>")
 
 
 def test_exact_duplicates(odd_documents, no_documents):
