@@ -138,8 +138,7 @@ def conversation_digests(formatted: DataFrame, examples: DataFrame | None = None
             yield table(rows)
 
     schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    none = F.lit(None).cast("long")
-    pieces = formatted.select("conv_id", "position", "piece", "start", none.alias("loss_start"), none.alias("loss_end"))
-    both = pieces.unionByName(examples, allowMissingColumns=True)
-    ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", "position", F.col("loss_start").asc_nulls_first())
+    # The pieces keep all their columns: both sides then need the same ones, and share one shuffle of the texts.
+    both = formatted.unionByName(examples, allowMissingColumns=True)
+    ordered = both.repartition("conv_id").sortWithinPartitions("conv_id", "position", F.col("piece").isNull())
     return ordered.select(F.col("conv_id").cast("long"), "piece", "start", "loss_start", "loss_end").mapInArrow(run, schema)
