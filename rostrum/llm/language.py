@@ -157,7 +157,10 @@ def keep_identified(docs: DataFrame, profiles: Profiles, text_column: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = text_vectors([t or "" for t in batch.column(at).to_pylist()], profiles.vectors.shape[1])
-            yield batch.filter(pa.array(found.any(axis=1)))
+            # A few at a time: the vectors of a whole batch take more memory than its texts.
+            for first in range(0, batch.num_rows, GROUP_TEXTS):
+                some = batch.slice(first, GROUP_TEXTS)
+                found = text_vectors([t or "" for t in some.column(at).to_pylist()], profiles.vectors.shape[1])
+                yield some.filter(pa.array(found.any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)
