@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.llm import exact_dedup, language, mixing, neighbours, packing, pii, quality, simhash, toxicity
+from rostrum.llm import (
+    exact_dedup,
+    filter_audit,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    simhash,
+    toxicity,
+    whole_packing,
+)
 from rostrum.llm.common import fold, read_table
 
 
@@ -70,3 +82,14 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which of the documents with the same text stays: the one with the largest id."""
     return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"), largest=True)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes in every order in which they can run, by language."""
+    cells = filter_audit.failure_cells(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_filter_orders(cells)
+
+
+def whole_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in as few sequences of 2048 tokens as possible, cut only when it is longer."""
+    return whole_packing.pack_whole_documents(read_table(spark, folder, "documents"), packing.vocabulary())
