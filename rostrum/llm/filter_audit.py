@@ -15,13 +15,14 @@ from rostrum.llm.common import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 
-# {cells} and {letters} are tables.  `applied` holds the bits of the filters before the step's own.
+# {cells} is a table and :filters the letters.  `applied` holds the bits of the filters before the step's own.
 AUDIT = """
 WITH RECURSIVE steps (sequence, step, bit, applied, mask) AS (
     SELECT DISTINCT '', 0, 0, 0, mask FROM {cells}
     UNION ALL
-    SELECT concat(sequence, l.letter), step + 1, l.bit, s.applied | s.bit, mask
-    FROM steps s JOIN {letters} l ON ((s.applied | s.bit) & l.bit) = 0
+    SELECT concat(sequence, substring(:filters, place + 1, 1)), step + 1, shiftleft(1, place), applied | bit, mask
+    FROM steps LATERAL VIEW explode(sequence(0, length(:filters) - 1)) AS place
+    WHERE (applied | bit) & shiftleft(1, place) = 0
 ),
 outcomes AS (
     SELECT part, sequence, step, bit,
@@ -38,7 +39,7 @@ outcomes AS (
 orders AS (
     SELECT filter_order, left(filter_order, step) AS sequence
     FROM (SELECT DISTINCT sequence AS filter_order, explode(sequence(1, step)) AS step
-          FROM steps WHERE step = (SELECT count(*) FROM {letters}))
+          FROM steps WHERE step = length(:filters))
 )
 SELECT part, filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost,
     sum(removed) OVER (PARTITION BY part, bit) AS shapley
@@ -122,6 +123,4 @@ def audit_filter_orders(cells: DataFrame, filters: str = "ABCDE") -> DataFrame:
     its filter but went earlier, and ``unique_fails`` fail no other filter.  ``shapley`` adds up what the
     filter removes over all orders; divided by their number it is the filter's fair share of the removals.
     """
-    spark = cells.sparkSession
-    letters = spark.createDataFrame([(letter, 1 << bit) for bit, letter in enumerate(filters)], "letter string, bit int")
-    return spark.sql(AUDIT, cells=stored(cells, "filter-cells"), letters=letters)
+    return cells.sparkSession.sql(AUDIT, {"filters": filters}, cells=stored(cells, "filter-cells"))

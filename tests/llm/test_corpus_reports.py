@@ -14,7 +14,6 @@ import numpy as np
 import pytest
 
 from rostrum.llm import filter_audit, packing, prefix_trie, whole_packing
-from tests.llm.conftest import sentence
 
 
 def _failures(text: str) -> set[str]:
@@ -162,7 +161,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
 
 
 def test_little_space_is_lost():
-    lengths = [1 + len(sentence(i, i * i % 240)) for i in range(3000)]
+    rng = random.Random(3)
+    lengths = [min(2047, 1 + int(rng.lognormvariate(6, 1))) for _ in range(3000)]
     sequences = whole_packing.packed_group(lengths, 2048)
     assert sorted(i for s in sequences for i in s) == list(range(3000))
     assert len(sequences) <= -(-sum(lengths) // 2048) + 2
