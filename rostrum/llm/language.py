@@ -24,6 +24,8 @@ UNKNOWN = "und"
 SYMBOLS = 128
 GROUP_CHARACTERS = 1 << 20
 GROUP_TEXTS = 512
+# Letter triples whose vectors are held at the same time.
+SLICE_TRIPLES = 4096
 
 
 @functools.lru_cache(maxsize=1)
@@ -57,11 +59,15 @@ def text_vectors(texts: list[str], dimensions: int) -> np.ndarray:
         letters = symbols[1:-1] > 0
         keys, counts = np.unique((row[letters] << 21 | triple[letters]).astype(np.int32), return_counts=True)
         triples, column = np.unique(keys & ((1 << 21) - 1), return_inverse=True)
-        table = np.zeros((len(parts), len(triples)), np.float32)
-        table[keys >> 21, column] = counts
         first, second, third = letter_vectors(dimensions)
-        bound = first[triples >> 14] * second[(triples >> 7) & 127] * third[triples & 127]
-        np.add.at(out, owners, table @ bound.astype(np.float32))
+        by_triple = np.argsort(column, kind="stable")
+        edges = np.searchsorted(column[by_triple], np.arange(0, len(triples) + SLICE_TRIPLES, SLICE_TRIPLES))
+        for at, (a, b) in zip(range(0, len(triples), SLICE_TRIPLES), zip(edges, edges[1:])):
+            some, mine = triples[at : at + SLICE_TRIPLES], by_triple[a:b]
+            table = np.zeros((len(parts), len(some)), np.float32)
+            table[keys[mine] >> 21, column[mine] - at] = counts[mine]
+            bound = first[some >> 14] * second[(some >> 7) & 127] * third[some & 127]
+            np.add.at(out, owners, table @ bound.astype(np.float32))
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
@@ -88,13 +94,16 @@ class Profiles:
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        found = text_vectors([t or "" for t in texts], self.vectors.shape[1])
+        return self.name(text_vectors([t or "" for t in texts], self.vectors.shape[1]))
+
+    def name(self, found: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The nearest language of each text vector, and its cosine."""
         if not self.names:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(found), np.zeros(len(found))
         cosines = found @ self.vectors.T.astype(np.float32)
         best = cosines.argmax(axis=1)
         known = found.any(axis=1)
-        scores = np.where(known, cosines[np.arange(len(texts)), best].clip(0, 1), 0)
+        scores = np.where(known, cosines[np.arange(len(found)), best].clip(0, 1), 0)
         return [self.names[b] if k else UNKNOWN for b, k in zip(best, known)], scores.astype(np.float64)
 
 
@@ -148,19 +157,23 @@ def identify(docs: DataFrame, profiles: Profiles, id_column: str = "doc_id", tex
     return plain.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, profiles: Profiles, text_column: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no letters, so that no language can be told.
+def keep_identified(docs: DataFrame, profiles: Profiles, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """``docs`` with the identified language as ``lang_column``, without the texts that have no letters.
 
-    All columns are kept.  Texts with letters stay also when no language was learned.
+    All columns are kept, in their order.  Where no language was learned, the stated one stays.  Null
+    texts have no letters; repeated rows are treated alike; an empty table gives no rows.
     """
-    at = docs.columns.index(text_column)
+    at, lang_at = docs.columns.index(text_column), docs.columns.index(lang_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # A few at a time: the vectors of a whole batch take more memory than its texts.
             for first in range(0, batch.num_rows, GROUP_TEXTS):
                 some = batch.slice(first, GROUP_TEXTS)
-                found = text_vectors([t or "" for t in some.column(at).to_pylist()], profiles.vectors.shape[1])
-                yield some.filter(pa.array(found.any(axis=1)))
+                vectors = text_vectors([t or "" for t in some.column(at).to_pylist()], profiles.vectors.shape[1])
+                if profiles.names:
+                    names = pa.array(profiles.name(vectors)[0], some.column(lang_at).type)
+                    some = some.set_column(lang_at, some.schema.field(lang_at), names)
+                yield some.filter(pa.array(vectors.any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)

@@ -9,7 +9,8 @@ candidates of all tables are ranked by their exact inner product.
 
 How many vectors are enough is measured: a bounded sample of the queries is compared with every
 vector, and the visits reach as far as it takes to find the wanted share of the sample's true
-neighbours.  Where that is half of all vectors or more, every query is compared with all of them.
+neighbours.  The more vectors there are, the more projections make up a bucket, so that buckets stay
+small until their directory, which every task holds, reaches its largest size.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from rostrum.llm.common import stored
 
 NEIGHBOURS = 20
 TABLES = 6
-HASHES = 4
 WIDTH = 1.5
-# Rounded projections are clipped to this many values, which bounds the number of buckets.
-STEPS = 9
+# Rounded projections are clipped to this many values; with MOST_HASHES that bounds the number of buckets.
+STEPS = 5
+MOST_HASHES = 7
+# A projection splits the vectors about this many ways; buckets of about this size are wanted.
+WAYS, BUCKET_VECTORS = 3, 64
 RECALL = 0.95
 MEASURED_QUERIES = 256
 CHUNK = 8192
@@ -115,7 +118,7 @@ def nearest_neighbours(
     vector_column: str = "embedding",
     neighbours: int = NEIGHBOURS,
     tables: int = TABLES,
-    hashes: int = HASHES,
+    hashes: int | None = None,
     width: float = WIDTH,
     recall: float = RECALL,
     visited_vectors: int | None = None,
@@ -125,8 +128,7 @@ def nearest_neighbours(
     ``score`` is the inner product in double precision; equal scores rank the smaller id first.  A
     query visits as many vectors as finding the share ``recall`` of the true neighbours takes, measured
     on a sample of the queries, or about ``visited_vectors`` when that is given.  The less the vectors
-    cluster, the more that is; tables with few queries, and those where it is half of the vectors or
-    more, are searched whole and exactly.
+    cluster, the more that is.  ``hashes`` projections make up a bucket, by default more for larger tables.
 
     Vectors that are null, zero or hold null or non-finite components take no part, neither do rows
     without an id nor vectors of another length than the most common one.  Rows that share an id
@@ -158,6 +160,8 @@ def nearest_neighbours(
 
     def measured(hashing: Hashing, asked: list[Row]) -> int:
         """How many vectors the queries ``asked`` have to visit."""
+        if not asked:
+            return 1
         ids, queries = np.array([r.vec_id for r in asked]), np.array([r.vector for r in asked], np.float64)
 
         def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,26 +179,19 @@ def nearest_neighbours(
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         near = usable.select("vec_id", "vector").mapInArrow(compare_all, schema).withColumn("rank", F.row_number().over(order))
         near = near.filter(F.col("rank") <= neighbours).select("query_id", "buckets").collect()
+        if not near:
+            return 1
         number = {query_id: i for i, query_id in enumerate(ids.tolist())}
         return hashing.enough_for(recall, queries, np.array([number[r.query_id] for r in near]), np.array([r.buckets for r in near]))
 
-    # Without hashes all vectors share one bucket, which every query visits.
-    whole = Hashing(dimensions or 0, longest, 1, 0, width)
+    if hashes is None:
+        hashes = min(MOST_HASHES, max(2, round(np.log(max(1, usable.count()) / BUCKET_VECTORS) / np.log(WAYS))))
+    hashing = filled(Hashing(dimensions or 0, longest, tables, hashes, width))
     if visited_vectors is None:
         asked = usable.filter("is_query").dropDuplicates(["vec_id"]).select("vec_id", "vector")
-        asked = asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES + 1).collect()
-        hashing = whole
-        if len(asked) > MEASURED_QUERIES:
-            hashing = filled(Hashing(dimensions, longest, tables, hashes, width))
-            visited_vectors = measured(hashing, asked[:MEASURED_QUERIES])
-            # Many small buckets cost more a vector than whole chunks do.
-            if 2 * visited_vectors >= hashing.counts.sum() // tables:
-                hashing = whole
-    else:
-        hashing = filled(Hashing(dimensions or 0, longest, tables, hashes, width))
-    if hashing is whole:
-        visited_vectors = 1
-        filled(whole)
+        visited_vectors = measured(hashing, asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES).collect())
+    # Each table alone then gives a query as many others as are wanted, or all there are.
+    visited_vectors = max(visited_vectors, tables * (neighbours + 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each vector and table, and one for each query and chunk that it visits."""

@@ -25,6 +25,9 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_DOCUMENTS = 20_000
 TRAINING_PLACES = 800
 MOST_ATOMS = 24
+# Digits of the shortest and of the longest item: a local phone number and a card.
+FEWEST_DIGITS, MOST_DIGITS = 7, 19
+MOST_FORMS = 100_000
 NONE = "none"
 
 # A look-behind keeps each pattern from trying every start inside a run that it can't match.
@@ -60,7 +63,8 @@ def pattern_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, before))
     if DIGIT.search(text):
         for m in IP.finditer(text):
-            if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+            parts = [p.lstrip("0") for p in m.group().split(".")]
+            if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
                 found.append((m.start(), "ip", m.end()))
         for m in CARD.finditer(text):
             digits = NOT_DIGIT.sub("", m.group())
@@ -79,6 +83,11 @@ SPELT_PLACE = re.compile(rf"(?<![\w.-])[\w.-]{{1,64}}{AT}[\w-]{{1,64}}(?:{DOT}[\
 ATOM = re.compile(r"[0-9]+|[^\W0-9_]+|.", re.DOTALL)
 
 
+def is_number(atom: str) -> bool:
+    """Whether an atom is a run of the digits 0 to 9; other scripts' digits count as letters."""
+    return "0" <= atom[0] <= "9"
+
+
 def places(text: str) -> list[tuple[int, int]]:
     found = [m.span() for m in DIGIT_PLACE.finditer(text)] if DIGIT.search(text) else []
     if "dot" in text.lower():
@@ -113,9 +122,9 @@ def open_places(text: str, taken: list[Span]) -> list[tuple[int, int]]:
 def span_features(atoms: list[str], start: int, end: int) -> list[str]:
     """Features of the whole span of atoms from ``start`` to ``end``."""
     span = atoms[start:end]
-    digits = "".join(a for a in span if a.isdigit())
+    digits = "".join(a for a in span if is_number(a))
     marks = {a for a in span if not a.isalnum()}
-    groups = "-".join(str(len(a)) for a in span if a.isdigit())
+    groups = "-".join(str(len(a)) for a in span if is_number(a))
     words = [a.lower() for a in span if a.isalpha()]
     whole = f"{int(start == 0)}{int(end == len(atoms))}"
     features = [
@@ -124,7 +133,7 @@ def span_features(atoms: list[str], start: int, end: int) -> list[str]:
         f"digits={len(digits)}",
         f"groups={groups[:24]}",
         f"marks={''.join(sorted(marks))}",
-        f"first={'9' if span[0].isdigit() else 'a' if span[0].isalpha() else span[0]}",
+        f"first={'9' if is_number(span[0]) else 'a' if span[0].isalpha() else span[0]}",
         f"whole={whole}",
     ]
     if len(digits) > 12:
@@ -139,39 +148,75 @@ class SpanField:
 
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = defaultdict(float, weights or {})
+        self.forms: dict[tuple, tuple[float, str]] = {}
 
-    def segments(self, atoms: list[str]) -> list[tuple[int, int, str, list[tuple[str, str]]]]:
-        """All candidate spans by their end; whatever is not personal data is one atom at a time.
+    def candidates(self, atoms: list[str]) -> Iterator[tuple[int, int]]:
+        """All spans that may be personal data, by their end.
 
-        A candidate has at least seven digits, or is spelt with "at" and "dot" in any case.
+        A candidate has 7 to 19 digits, or is spelt with "at" and "dot" in any case.
         """
-        out, lower = [], [a.lower() for a in atoms]
-        digits = np.concatenate([[0], np.cumsum([len(a) if a.isdigit() else 0 for a in atoms])])
-        for end in range(1, len(atoms) + 1):
-            atom = atoms[end - 1]
-            shape = f"digits={len(atom)}" if atom.isdigit() else "word" if atom.isalpha() else "mark"
-            out.append((end - 1, end, NONE, [(NONE, shape)]))
+        spelt = np.zeros((2, len(atoms) + 1), np.int64)
+        for i, atom in enumerate(atoms):
+            spelt[:, i + 1] = atom.lower() == "at", atom.lower() == "dot"
+        ats, dots = np.cumsum(spelt, axis=1).tolist()
+        digits = np.cumsum([0, *(len(a) if is_number(a) else 0 for a in atoms)]).tolist()
+        for end in range(2, len(atoms) + 1):
+            if atoms[end - 1] == " ":
+                continue
             for start in range(max(0, end - MOST_ATOMS), end - 1):
-                span = atoms[start:end]
-                if " " in (span[0], span[-1]):
-                    continue
-                if digits[end] - digits[start] >= 7 or ("at" in lower[start:end] and "dot" in lower[start:end]):
-                    features = span_features(atoms, start, end)
-                    out += ((start, end, kind, [(kind, f) for f in features]) for kind in KINDS)
-        return out
+                written = digits[end] - digits[start]
+                if written < FEWEST_DIGITS and (ats[start] == ats[end] or dots[start] == dots[end]):
+                    # Shorter spans have fewer of everything.
+                    break
+                if written <= MOST_DIGITS and atoms[start] != " ":
+                    yield start, end
+
+    @staticmethod
+    def plain_feature(atom: str) -> tuple[str, str]:
+        return NONE, f"digits={len(atom)}" if is_number(atom) else "word" if atom.isalpha() else "mark"
+
+    def segments(self, atoms: list[str]) -> list[tuple[int, int, str, list[tuple[str, str]]]]:
+        """All ways to take a piece of ``atoms``, by its end; what is not personal data is one atom at a time."""
+        out = [(i, i + 1, NONE, [self.plain_feature(atom)]) for i, atom in enumerate(atoms)]
+        for start, end in self.candidates(atoms):
+            features = span_features(atoms, start, end)
+            out += ((start, end, kind, [(kind, f) for f in features]) for kind in KINDS)
+        return sorted(out, key=lambda s: s[1])
 
     def score(self, features: list[tuple[str, str]]) -> float:
         return sum(self.weights.get(f, 0.0) for f in features)
 
+    def best_kind(self, atoms: list[str], start: int, end: int) -> tuple[float, str]:
+        """The best score of a candidate, and its kind; spans of the same form share the work."""
+        span = atoms[start:end]
+        digits = "".join(a for a in span if is_number(a))
+        form = (start == 0, end == len(atoms), len(digits) > 12 and luhn(digits), *(len(a) if is_number(a) else a.lower() for a in span))
+        if form not in self.forms:
+            if len(self.forms) >= MOST_FORMS:
+                self.forms.clear()
+            features = span_features(atoms, start, end)
+            self.forms[form] = max(((self.score([(k, f) for f in features]), k) for k in KINDS), key=lambda x: x[0])
+        return self.forms[form]
+
     def decode(self, text: str) -> list[Span]:
-        """The best way to cut ``text`` into spans; only spans of personal data are returned."""
+        """The best way to cut ``text`` into spans; only spans of personal data are returned.
+
+        One end is settled after the other, so memory grows with the text and not with its candidates.
+        """
         atoms = ATOM.findall(text)
-        best, back = [0.0] + [-np.inf] * len(atoms), [None] * (len(atoms) + 1)
-        for start, end, kind, features in self.segments(atoms):
-            score = best[start] + self.score(features)
-            if score > best[end]:
-                best[end], back[end] = score, (start, kind)
-        edges = np.concatenate([[0], np.cumsum([len(a) for a in atoms])])
+        best, back = [0.0], [(0, NONE)]
+        waiting = self.candidates(atoms)
+        start, end = next(waiting, (0, 0))
+        for at, atom in enumerate(atoms, 1):
+            top, came = best[at - 1] + self.score([self.plain_feature(atom)]), (at - 1, NONE)
+            while end == at:
+                score, kind = self.best_kind(atoms, start, end)
+                if best[start] + score > top:
+                    top, came = best[start] + score, (start, kind)
+                start, end = next(waiting, (0, 0))
+            best.append(top)
+            back.append(came)
+        edges = np.cumsum([0, *map(len, atoms)])
         found, end = [], len(atoms)
         while end:
             start, kind = back[end]
@@ -206,6 +251,7 @@ class SpanField:
                             slopes[f] += (right - expected) ** 2
                             self.weights[f] += step * (right - expected) / (0.1 + slopes[f]) ** 0.5
         self.weights = defaultdict(float, {k: v for k, v in self.weights.items() if abs(v) > 1e-3})
+        self.forms.clear()
 
 
 def other_forms(kind: str, found: str) -> list[str]:
