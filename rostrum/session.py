@@ -2,7 +2,8 @@
 work folder where jobs write their tables and checkpoints.
 
 On a cluster the work folder is the shared ``spark.checkpoint.dir`` the cluster names.  Only
-when that setting is absent (a laptop or a test) do we create a private folder and set it.
+when that setting is absent (a laptop or a test) do we create a private folder and make it the
+context's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -58,11 +59,11 @@ def work_dir(spark: SparkSession) -> str:
     master = spark.conf.get("spark.master", "local")
     if not master.startswith("local"):
         raise ValueError(f"set {WORK_DIR_CONF} to a folder on shared storage: the jobs keep tables there")
-    local = tempfile.mkdtemp(prefix="rostrum-work-")
-    spark.conf.set(WORK_DIR_CONF, local)
-    if sc is not None:
-        sc.setCheckpointDir(local)
-    return local
+    if sc is None:
+        raise ValueError(f"set {WORK_DIR_CONF}: a remote session can't be given a folder")
+    # The setting itself can't change in a running session; the context keeps the folder instead.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="rostrum-work-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
