@@ -40,14 +40,16 @@ def keyword_filter(fields: list[str], keyword: str, wildcards: bool = False) ->
     return cond
 
 
-def newest_first(df: DataFrame, date_col: str, k: int = RESULT_LIMIT, nulls_first: bool = False) -> DataFrame:
-    """Top ``k`` rows by ``date_col`` descending, ties by smaller id.
+def newest_first(
+    df: DataFrame, date_col: str, k: int = RESULT_LIMIT, nulls_first: bool = False, ties: tuple[str, ...] = ("id",)
+) -> DataFrame:
+    """Top ``k`` rows by ``date_col`` descending, ties by smaller id or other ``ties`` columns.
 
     A global sort followed by a limit plans as ``TakeOrderedAndProject``: each partition keeps its
     own top k and only those candidates meet in one task, so the work is linear in the table.
     """
     date_order = F.col(date_col).desc_nulls_first() if nulls_first else F.col(date_col).desc_nulls_last()
-    return df.orderBy(date_order, F.col("id").asc_nulls_last()).limit(k)
+    return df.orderBy(date_order, *(F.col(c).asc_nulls_last() for c in ties)).limit(k)
 
 
 def search(df: DataFrame, fields: list[str], keyword: str, date_col: str, k: int = RESULT_LIMIT) -> DataFrame:

@@ -3,22 +3,21 @@ served over it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.text import normalize_text
-from rostrum.operators.keys import with_serial_id
 from rostrum.operators.search import (
     COMPETITION_SEARCH_FIELDS,
     empty_if_null,
+    keyword_filter,
     newest_first,
     rows_by_ids,
-    search,
     to_result_json,
 )
 from rostrum.plans.motions import motions_table
 from rostrum.schemas import COMPETITIONS
-from rostrum.session import fresh_dir
+from rostrum.session import ensure_checkpoint_dir, fresh_dir
 from rostrum.sources.sinks import read_table, write_append
 from rostrum.sources.tables import read_input
 
@@ -49,6 +48,9 @@ ISO_DATE_TIME = (
 # The local part of such a value: everything before an offset or Z.
 LOCAL_DATE_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
 
+# Pages whose record counts one task adds up in order.
+PAGE_BLOCK = 65_536
+
 BODY_SCHEMA = "array<struct<motions: array<string>>>"
 STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
@@ -117,11 +119,50 @@ def feed_records(pages: DataFrame) -> DataFrame:
     return explode_records(pages_before_first_empty(parse_pages(pages)))
 
 
+def numbered_pages(pages: DataFrame) -> DataFrame:
+    """``(page_number, records_before)`` for the pages that the loader takes.
+
+    Serial ids follow from the sizes of the pages, so no record is moved or stored to number it.  The
+    running sum has two levels: blocks of pages are added up first, then the pages within each.
+    """
+    ensure_checkpoint_dir(pages.sparkSession)
+    counted = parse_pages(pages).select("page_number", F.coalesce(F.size("motions"), F.lit(0)).alias("records")).checkpoint()
+    first_empty = counted.filter("records <= 0").agg(F.min("page_number")).first()[0]
+    if first_empty is not None:
+        counted = counted.filter(F.col("page_number") < first_empty)
+    counted = counted.withColumn("block", F.floor(F.col("page_number") / PAGE_BLOCK))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counted.groupBy("block").agg(F.sum("records").alias("records"))
+    blocks = blocks.select("block", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("blocks_before"))
+    within = Window.partitionBy("block").orderBy("page_number").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("records").over(within), F.lit(0)) + F.col("blocks_before")
+    return counted.join(blocks, "block").select("page_number", before.alias("records_before"))
+
+
+def with_record_ids(records: DataFrame, numbered: DataFrame, start: int | Column = 1) -> DataFrame:
+    """``records`` of the pages in ``numbered`` with ids ``start, start+1, ...`` in page, then array order."""
+    first = start if isinstance(start, Column) else F.lit(start)
+    ids = (first + F.col("records_before") + F.col("position")).cast("long")
+    return records.join(numbered, "page_number").withColumn("id", ids).drop("records_before")
+
+
 def competitions_from_feed(pages: DataFrame, start: int | Column = 1) -> DataFrame:
     """The competition rows with serial ids ``start, start+1, ...`` in page, then array order."""
-    recs = feed_records(pages)
-    numbered = with_serial_id(recs, ["page_number", "position"], "id", start)
-    return numbered.select("id", *RECORD_COLUMN_NAMES)
+    records = explode_records(parse_pages(pages))
+    return with_record_ids(records, numbered_pages(pages), start).select("id", *RECORD_COLUMN_NAMES)
+
+
+def newest_competitions(pages: DataFrame, keyword: str | None = None, nulls_first: bool = False) -> DataFrame:
+    """The six newest competitions, of those that mention ``keyword`` when there is one.
+
+    They are picked by their place in the feed, which orders records as their ids do; only the six
+    then get their ids.
+    """
+    records = feed_records(pages)
+    if keyword is not None:
+        records = records.filter(keyword_filter(COMPETITION_SEARCH_FIELDS, keyword))
+    newest = newest_first(records, "date", nulls_first=nulls_first, ties=("page_number", "position"))
+    return newest_first(with_record_ids(newest, numbered_pages(pages)), "date", nulls_first=nulls_first)
 
 
 def competitions_table(spark: SparkSession, base: str) -> DataFrame:
@@ -193,15 +234,15 @@ def competition_motion_links(spark: SparkSession, base: str) -> DataFrame:
 
 def search_competitions(spark: SparkSession, base: str, keyword: str = COMPETITION_KEYWORD) -> DataFrame:
     """The six newest competitions mentioning ``keyword``; tournament names are not searched."""
-    return search(competition_rows(spark, base), COMPETITION_SEARCH_FIELDS, keyword, "date")
+    return newest_competitions(read_input(spark, base, "feed_pages"), keyword).select("id", "motion")
 
 
 def latest_competitions(spark: SparkSession, base: str) -> DataFrame:
     """The six most recent competitions by date, undated last."""
-    return newest_first(competition_rows(spark, base), "date").select("id", "motion", "date")
+    return newest_competitions(read_input(spark, base, "feed_pages")).select("id", "motion", "date")
 
 
 def latest_competitions_nulls_first(spark: SparkSession, base: str) -> DataFrame:
     """The six 'most recent' competitions with undated ones first, as the original service
     ordered them."""
-    return newest_first(competition_rows(spark, base), "date", nulls_first=True).select("id", "motion", "date")
+    return newest_competitions(read_input(spark, base, "feed_pages"), nulls_first=True).select("id", "motion", "date")

@@ -13,7 +13,7 @@ from rostrum.operators.search import (
     newest_first,
     search,
 )
-from rostrum.plans.competitions import COMPETITION_DETAILS, COMPETITION_KEYWORD, competition_rows
+from rostrum.plans.competitions import COMPETITION_DETAILS, COMPETITION_KEYWORD, newest_competitions
 from rostrum.plans.motions import (
     DETAIL_COLUMNS,
     ENGLISH_KEYWORD,
@@ -45,7 +45,7 @@ def search_endpoint(
     no keyword means the newest six rows.  Returns up to six ``(id, motion)`` rows."""
     searched = [*MOTION_SEARCH_FIELDS, "post_date"]
     if kind == "competition":
-        return answer(competition_rows(spark, base), "competition", keyword, "date")
+        return newest_competitions(read_input(spark, base, "feed_pages"), keyword).select("id", "motion")
     if kind != "motion":
         raise ValueError(f"unknown kind {kind!r}")
     table = motions_table(spark, base, searched) if lang == "en" else vietnamese_table(spark, base, searched)
@@ -88,15 +88,14 @@ def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
     english = motions_table(spark, base, searched).checkpoint(eager=True)
     memory = read_input(spark, base, "translation_memory")
     vietnamese = translated_motions(english, memory).checkpoint(eager=True)
-    # Competition rows come from a checkpointed numbering already; re-reading them is cheap.
-    comps = competition_rows(spark, base)
+    feed = read_input(spark, base, "feed_pages")
     requests = [
         (f"motion/en/{ENGLISH_KEYWORD}", answer(english, "motion", ENGLISH_KEYWORD, "posted_on")),
         (f"motion/vi/{VIETNAMESE_KEYWORD}", answer(vietnamese, "motion", VIETNAMESE_KEYWORD, "posted_on")),
-        (f"competition/{COMPETITION_KEYWORD}", answer(comps, "competition", COMPETITION_KEYWORD, "date")),
+        (f"competition/{COMPETITION_KEYWORD}", newest_competitions(feed, COMPETITION_KEYWORD)),
         ("motion/en/none", answer(english, "motion", None, "posted_on")),
         ("motion/vi/none", answer(vietnamese, "motion", None, "posted_on")),
-        ("competition/none", answer(comps, "competition", None, "date")),
+        ("competition/none", newest_competitions(feed)),
     ]
     out = None
     for tag, df in requests:
