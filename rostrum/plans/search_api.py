@@ -13,7 +13,14 @@ from rostrum.operators.search import (
     newest_first,
     search,
 )
-from rostrum.plans.competitions import COMPETITION_DETAILS, COMPETITION_KEYWORD, newest_competitions
+from rostrum.functions.text import strip_whitespace
+from rostrum.operators.text_index import character_runs, search_many
+from rostrum.plans.competitions import (
+    COMPETITION_DETAILS,
+    COMPETITION_KEYWORD,
+    load_competition_feed,
+    newest_competitions,
+)
 from rostrum.plans.motions import (
     DETAIL_COLUMNS,
     ENGLISH_KEYWORD,
@@ -23,18 +30,21 @@ from rostrum.plans.motions import (
     vietnamese_table,
 )
 from rostrum.schemas import COMPETITIONS, MOTIONS
-from rostrum.session import ensure_checkpoint_dir
-from rostrum.sources.sinks import read_table
+from rostrum.session import ensure_checkpoint_dir, fresh_dir
+from rostrum.sources.sinks import read_table, write_overwrite
 from rostrum.sources.tables import read_input
 
 
+def _search_fields(kind: str) -> list[str]:
+    return COMPETITION_SEARCH_FIELDS if kind == "competition" else MOTION_SEARCH_FIELDS
+
+
 def answer(table: DataFrame, kind: str, keyword: str | None, date_col: str) -> DataFrame:
     """Up to six ``(id, motion)`` rows: keyword hits newest first, or the newest rows when the
     keyword is None.  An empty keyword is a real keyword that matches every non-null field."""
-    fields = COMPETITION_SEARCH_FIELDS if kind == "competition" else MOTION_SEARCH_FIELDS
     if keyword is None:
         return newest_first(table, date_col).select("id", "motion")
-    return search(table, fields, keyword, date_col)
+    return search(table, _search_fields(kind), keyword, date_col)
 
 
 def search_endpoint(
@@ -102,3 +112,51 @@ def search_dispatch(spark: SparkSession, base: str) -> DataFrame:
         tagged = df.select(F.lit(tag).alias("request"), "id", "motion")
         out = tagged if out is None else out.unionByName(tagged)
     return out
+
+
+# Request source -> kind, language, written table, and the column whose values are asked for.
+REQUEST_SOURCES = {
+    "motion/en": ("motion", "en", "motions", "topic_name"),
+    "motion/vi": ("motion", "vi", "motions_vi", "topic_name"),
+    "competition": ("competition", "vi", "competitions", "country"),
+}
+
+
+def write_serving_tables(spark: SparkSession, base: str, tables: str) -> None:
+    """Write the English and Vietnamese motions and the competitions to ``tables``, each with the index
+    that answers its searches."""
+    write_overwrite(motions_table(spark, base), f"{tables}/motions")
+    english = stored_table(spark, tables, "en")
+    write_overwrite(translated_motions(english, read_input(spark, base, "translation_memory")), f"{tables}/motions_vi")
+    load_competition_feed(spark, base, f"{tables}/competitions")
+    for kind, lang, name, _ in REQUEST_SOURCES.values():
+        runs = character_runs(stored_table(spark, tables, lang, kind), _search_fields(kind))
+        write_overwrite(runs, f"{tables}/{name}_runs")
+
+
+def stored_searches(spark: SparkSession, tables: str, requests: DataFrame) -> DataFrame:
+    """``(source, keyword, rank, id, motion)``: the answers to ``requests(source, keyword)`` from the
+    tables and indexes that ``write_serving_tables`` wrote; sources are those of ``REQUEST_SOURCES``."""
+    answers = None
+    for source, (kind, lang, name, _) in REQUEST_SOURCES.items():
+        found = search_many(
+            stored_table(spark, tables, lang, kind),
+            read_table(spark, f"{tables}/{name}_runs"),
+            requests.filter(F.col("source") == source),
+            _search_fields(kind),
+            "date" if kind == "competition" else "posted_on",
+        ).select(F.lit(source).alias("source"), "*")
+        answers = found if answers is None else answers.unionByName(found)
+    return answers
+
+
+def answer_stored_searches(spark: SparkSession, base: str) -> DataFrame:
+    """Write the serving tables once, then search each motion table for all its topics and the
+    competitions for all their countries, as the search service would."""
+    tables = fresh_dir(spark, "serving")
+    write_serving_tables(spark, base, tables)
+    requests = None
+    for source, (kind, lang, _, column) in REQUEST_SOURCES.items():
+        values = stored_table(spark, tables, lang, kind).select(F.lit(source).alias("source"), strip_whitespace(F.col(column)).alias("keyword"))
+        requests = values if requests is None else requests.unionByName(values)
+    return stored_searches(spark, tables, requests.distinct())
