@@ -18,6 +18,7 @@ from rostrum.functions.text import (
     parse_post_date,
     trim_spaces,
 )
+from rostrum.operators.changes import STALE, row_changes
 from rostrum.operators.dedup import distinct_with_copies, duplicate_keys, latest_per_key
 from rostrum.operators.keys import stable_id
 from rostrum.operators.search import (
@@ -39,9 +40,9 @@ from rostrum.operators.translate import (
     translate_rows,
     translate_with_model,
 )
-from rostrum.schemas import MOTION_FIELDS, MOTIONS, TRANSLATION_MEMORY
-from rostrum.session import ensure_checkpoint_dir, table_root
-from rostrum.sources.sinks import write_overwrite
+from rostrum.schemas import MOTION_FIELDS, MOTIONS, RAW_MOTIONS, TRANSLATION_MEMORY
+from rostrum.session import ensure_checkpoint_dir, fresh_dir, table_root
+from rostrum.sources.sinks import rows_near, upsert, write_overwrite
 from rostrum.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -62,6 +63,8 @@ DETAIL_COLUMNS = [
     "bibliography",
 ]
 DETAIL_ARRAYS = ["points_for", "points_against", "bibliography"]
+# Records crawled from here on form the batch that ``apply_motion_batch`` merges.
+BATCH_START = "2024-01-01"
 # Columns the translation reads.
 TRANSLATED = ["motion", "topic_name", "post_type", "describe", "points_for", "points_against"]
 
@@ -177,6 +180,34 @@ def upsert_motion_store(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(store.schema).parquet(snap)
 
 
+def merge_motion_batch(records: DataFrame, store: str) -> DataFrame:
+    """Merge crawled ``records`` into the motion table ``store`` and report what changed per motion.
+
+    ``(motion, change, changed_columns, old_seq, stored_seq)``, one row per motion of the batch; see
+    ``row_changes``.  Only records newer than the stored ones are written, into the buckets of their
+    motions, so a replayed batch writes nothing.  The table before the merge stays readable.
+    """
+    spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
+    batch = latest_per_key(records, ["motion"], "seq").checkpoint()
+    stored = rows_near(batch, store, ["motion"], RAW_MOTIONS)
+    changes = row_changes(stored, batch, "motion", "seq", ignored=("crawled_at",)).checkpoint()
+    newer = changes.filter(F.col("old_order").isNull() | (F.col("new.seq") > F.col("old_order")))
+    upsert(spark, newer.select("new.*"), store, ["motion"], "seq", RAW_MOTIONS)
+    stored_seq = F.when(F.col("change") == STALE, F.col("old_order")).otherwise(F.col("new.seq"))
+    return changes.select("motion", "change", "changed_columns", F.col("old_order").alias("old_seq"), stored_seq.alias("stored_seq"))
+
+
+def apply_motion_batch(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Store the records crawled before 2024, merge the later ones as a batch, and report its changes.
+    Without a ``store`` the records go to a new table of their own."""
+    target = store or fresh_dir(spark, "motion-store")
+    raw = raw_motions(spark, base)
+    late = F.col("crawled_at") >= F.lit(BATCH_START).cast("timestamp_ntz")
+    upsert(spark, raw.filter(~late), target, ["motion"], "seq", RAW_MOTIONS)
+    return merge_motion_batch(raw.filter(late), target)
+
+
 def build_motions(spark: SparkSession, base: str) -> DataFrame:
     """Raw store to the clean English motion table, written whole."""
     motions = motions_table(spark, base)

@@ -21,7 +21,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,6 +131,20 @@ def write_append(df: DataFrame, table: str) -> str:
     return target
 
 
+def _bucket(df: DataFrame, key: list[str], count: int) -> Column:
+    return F.lpad(F.pmod(F.xxhash64(*[df[k] for k in key]), F.lit(count)).cast("string"), 6, "0")
+
+
+def rows_near(updates: DataFrame, table: str, key: list[str], schema: StructType) -> DataFrame:
+    """The stored rows of all buckets that the keys of ``updates`` belong to, at least those of the keys."""
+    spark, parts = updates.sparkSession, StoredParts(updates.sparkSession, table)
+    folders = list(parts.others)
+    if parts.by_bucket:
+        touched = updates.select(_bucket(updates, key, parts.buckets)).distinct().collect()
+        folders += [parts.by_bucket[name] for (name,) in touched if name in parts.by_bucket]
+    return _read(spark, folders, schema) if folders else spark.createDataFrame([], schema)
+
+
 def merge_buckets(
     updates: DataFrame,
     table: str,
@@ -149,12 +163,9 @@ def merge_buckets(
     parts = StoredParts(spark, table)
     count = parts.buckets or buckets
 
-    def bucket(df: DataFrame):
-        return F.lpad(F.pmod(F.xxhash64(*[df[k] for k in key]), F.lit(count)).cast("string"), 6, "0")
-
     whole, folders = True, [*parts.by_bucket.values(), *parts.others]
     if parts.by_bucket and not parts.others:
-        touched = {row[0] for row in updates.select(bucket(updates)).distinct().collect()}
+        touched = {row[0] for row in updates.select(_bucket(updates, key, count)).distinct().collect()}
         whole = 2 * len(touched) > count or parts.rewritten + len(touched) > 2 * count
         if not touched:
             return _read(spark, folders, schema).limit(0)
@@ -166,7 +177,7 @@ def merge_buckets(
     else:
         merged = merge(updates.limit(0), updates)
     target = f"{table}/{SNAPSHOT_PREFIX}{_stamp()}-{'all' if whole else 'some'}{count}"
-    dealt = merged.withColumn("bucket", bucket(merged)).hint("rebalance", F.col("bucket"))
+    dealt = merged.withColumn("bucket", _bucket(merged, key, count)).hint("rebalance", F.col("bucket"))
     dealt.write.mode("errorifexists").partitionBy("bucket").parquet(target)
     if retention is not None:
         retention.record(table, target, whole)
