@@ -5,7 +5,7 @@ Vietnamese table translated through the sentence memory, and the queries served
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 
@@ -92,13 +92,14 @@ def motion_store(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, ["motion"], "seq")
 
 
-def clean_motions(store: DataFrame) -> DataFrame:
+def clean_motions(store: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Store rows to the English serving table.
 
     id hashes the untrimmed motion; the five text fields lose edge spaces (other white space
     stays); posted_on parses the post date after collapsing white space; formatted_date shows it
     as dd-MM-yyyy.  Arrays are copied unchanged.  Only the columns present in ``store`` are
     produced, so callers that need a few columns never carry the arrays through the shuffle.
+    ``extra`` columns are copied.
     """
     present = set(store.columns)
     cols = [stable_id(F.col("motion")).alias("id")]
@@ -111,7 +112,7 @@ def clean_motions(store: DataFrame) -> DataFrame:
             format_display_date(posted_on).alias("formatted_date"),
             posted_on.alias("posted_on"),
         ]
-    return store.select(*cols)
+    return store.select(*cols, *extra)
 
 
 def motions_from_raw(raw: DataFrame) -> DataFrame:
