@@ -21,10 +21,10 @@ def tokenize(text: Column) -> Column:
     """Lower-case and split at every single white-space character.
 
     Empty pieces between separators stay, trailing ones go: ``'A  b '`` gives ``['a', '', 'b']``
-    and a blank text gives ``[]``.
+    and a blank text gives ``[]``; only the empty text gives one empty token.
     """
     body = F.regexp_replace(F.lower(text), r"\s+$", "")
-    return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, r"\s", -1))
+    return F.when((body == "") & (text != ""), F.array().cast("array<string>")).otherwise(F.split(body, r"\s", -1))
 
 
 def remove_stop_words(tokens: Column, words: list[str] | None = None) -> Column:

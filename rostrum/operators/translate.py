@@ -133,35 +133,41 @@ def translate_rows(
         found = looked.filter(F.col("translation").isNotNull())
     else:
         raise ValueError(f"on_missing must be 'drop' or 'keep', not {on_missing!r}")
-    # One regroup per row: every kept piece of the row, sorted by (column, element, position).
-    per_row = found.groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("column_name", "element", "position", "translation"))).alias("_p")
+    # Each text is joined on its own, then the texts of a row meet, so a row takes time in proportion to
+    # its pieces.  Dealing by key serves both groupings.
+    pieces = F.array_sort(F.collect_list(F.struct("position", "translation")))
+    texts = found.repartition(key).groupBy(key, "column_name", "element").agg(
+        join_sentences(F.transform(pieces, lambda p: p["translation"])).alias("text")
+    )
+    mine = {c: F.col("column_name") == c for c in [*text_cols, *array_cols]}
+    per_row = texts.groupBy(key).agg(
+        *[F.max(F.when(mine[c], F.col("text"))).alias(c) for c in text_cols],
+        *[F.array_sort(F.collect_list(F.when(mine[c], F.struct("element", "text")))).alias(c) for c in array_cols],
     )
 
     joined = df.alias("d").join(per_row.alias("t"), F.col(f"d.{key}").eqNullSafe(F.col(f"t.{key}")), "left")
     out_cols = []
     for c in df.columns:
         if c in text_cols:
-            expr = _joined_pieces(c, F.lit(0))
+            expr = F.coalesce(F.col(f"t.{c}"), F.lit(""))
         elif c in array_cols:
-            expr = F.transform(F.col(f"d.{c}"), _element_translation(c))
+            expr = _placed_texts(F.coalesce(F.col(f"t.{c}"), F.array()), F.size(f"d.{c}"))
         else:
             expr = F.col(f"d.{c}")
         out_cols.append(expr.alias(c))
     return joined.select(*out_cols)
 
 
-def _joined_pieces(column: str, element: Column) -> Column:
-    """The translated pieces of one text of the row, joined; '' when there are none."""
-    pieces = F.filter(F.col("t._p"), lambda p: (p["column_name"] == F.lit(column)) & (p["element"] == element))
-    return F.coalesce(join_sentences(F.transform(pieces, lambda p: p["translation"])), F.lit(""))
-
+def _placed_texts(texts: Column, size: Column) -> Column:
+    """An array of ``size`` elements with each of ``texts`` (element, text), in order, at its place and ''
+    elsewhere; null for a null size."""
 
-def _element_translation(column: str):
-    def pick(x: Column, i: Column) -> Column:
-        return _joined_pieces(column, i)
+    def with_gap(text: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(texts, i - 1)["element"]).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(""), text["element"] - before - 1), F.array(text["text"]))
 
-    return pick
+    last = F.coalesce(F.get(texts, F.size(texts) - 1)["element"], F.lit(-1))
+    return F.concat(F.flatten(F.transform(texts, with_gap)), F.array_repeat(F.lit(""), size - last - 1))
 
 
 def missing_sentences(sentences: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -373,14 +373,14 @@ WHERE post_id IS NOT NULL AND views IS NOT NULL AND type_listing IS NOT NULL AND
   AND title IS NOT NULL AND poster IS NOT NULL AND content IS NOT NULL AND house_id IS NOT NULL
 """
 
-# Tokens split at each ASCII white-space character (trailing empty pieces dropped), Vietnamese
+# Tokens split at each ASCII white-space character (trailing empty pieces dropped; '' gives one), Vietnamese
 # stop words removed, and the 1-, 2- and 3-grams of every post.
 LISTING_NGRAMS_SQL = rf"""
 WITH posts AS ({LISTING_POSTS_SQL}), bodies AS (
-  SELECT post_id, regexp_replace(lower(content), '[ \t\n\v\f\r]+$', '') AS body FROM posts
+  SELECT post_id, content, regexp_replace(lower(content), '[ \t\n\v\f\r]+$', '') AS body FROM posts
 ), toks AS (
   SELECT post_id,
-    CASE WHEN body = '' THEN []::VARCHAR[]
+    CASE WHEN body = '' AND content <> '' THEN []::VARCHAR[]
          ELSE list_filter(regexp_split_to_array(body, '[ \t\n\v\f\r]'),
                           lambda x: NOT list_contains(['và', 'của', 'là', 'có', 'trong', 'với', 'cho', 'các',
                                                        'về', 'tại', 'những', 'một', 'cái', 'đã', 'đến', 'đi'], x))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 
 from rostrum.operators.checks import orphans, require_not_null, violations
 from rostrum.operators.dedup import assert_unique, duplicate_keys
-from rostrum.operators.pages import canonical_url, parse_page, resolve_url
+from rostrum.operators.pages import canonical_url, parse_page, parse_pages, resolve_url
 from rostrum.operators.translate import lookup_sentences, memory_lookup
 from rostrum.plans.competitions import feed_records, parse_feed_timestamp
+from rostrum.schemas import CRAWLED_PAGES
 from rostrum.session import list_dirs
 from rostrum.sources.sinks import read_table, upsert, write_append
 
@@ -143,3 +146,14 @@ def test_join_on_a_very_common_sentence_is_split(spark):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_repeated_attributes_and_text_only_elements(spark):
+    # Expected by the HTML standard: the first of repeated attributes counts, and marks inside text-only elements are text.
+    html = (
+        '<title><h1 class="blog-post__title">in title</h1></title><textarea><h1 class="blog-post__title">in textarea</h1></textarea>'
+        '<iframe><h1 class="blog-post__title">in iframe</h1></iframe><h1 class="other" class="blog-post__title">second class</h1>'
+        '<h1 class="blog-post__title" class="other">found &amp; read</h1>'
+    )
+    page = (1, "https://www.motionhall.example/motions/a", dt.datetime(2024, 1, 1), 200, html)
+    assert [r.motion for r in parse_pages(spark.createDataFrame([page], CRAWLED_PAGES)).collect()] == ["found & read"]

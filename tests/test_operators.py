@@ -122,7 +122,7 @@ def test_listing_number_extraction(spark):
 
 def test_tokens_ngrams_and_dictionary(spark):
     df = spark.createDataFrame(
-        [("A  b ",), ("phòng có wifi và thang máy",), ("wifi mạnh",), ("nhà có sân rộng đẹp",), ("",)], "t string"
+        [("A  b ",), ("phòng có wifi và thang máy",), ("wifi mạnh",), ("nhà có sân rộng đẹp",), ("",), (" \t ",)], "t string"
     )
     phrases = F.array(*[F.lit(p) for p in ["wifi", "thang máy", "có sân", "Thang Máy"]])
     toks = df.select(remove_stop_words(tokenize(F.col("t"))).alias("tk"))
@@ -134,7 +134,8 @@ def test_tokens_ngrams_and_dictionary(spark):
     assert out[1].found == ["Thang Máy", "thang máy", "wifi"]
     assert out[2].found == []
     assert out[3].found == []
-    assert out[4].tk == [] and out[4].bi == []
+    assert out[4].tk == [""] and out[4].bi == []
+    assert out[5].tk == [] and out[5].bi == []
 
 
 def test_feed_stops_at_first_empty_page_and_keeps_key_semantics(spark):
