@@ -9,8 +9,8 @@ candidates of all tables are ranked by their exact inner product.
 
 How many vectors are enough is measured: a bounded sample of the queries is compared with every
 vector, and the visits reach as far as it takes to find the wanted share of the sample's true
-neighbours.  The more vectors there are, the more projections make up a bucket, so that buckets stay
-small until their directory, which every task holds, reaches its largest size.
+neighbours.  The number of buckets does not grow with the table: every bucket that a query visits
+gives it candidates to shuffle, so smaller buckets would make these grow with the square of the table.
 """
 
 from __future__ import annotations
@@ -27,12 +27,10 @@ from rostrum.llm.common import stored
 
 NEIGHBOURS = 20
 TABLES = 6
+HASHES = 4
 WIDTH = 1.5
-# Rounded projections are clipped to this many values; with MOST_HASHES that bounds the number of buckets.
+# Rounded projections are clipped to this many values, which bounds the number of buckets.
 STEPS = 5
-MOST_HASHES = 7
-# A projection splits the vectors about this many ways; buckets of about this size are wanted.
-WAYS, BUCKET_VECTORS = 3, 64
 RECALL = 0.95
 MEASURED_QUERIES = 256
 CHUNK = 8192
@@ -118,7 +116,7 @@ def nearest_neighbours(
     vector_column: str = "embedding",
     neighbours: int = NEIGHBOURS,
     tables: int = TABLES,
-    hashes: int | None = None,
+    hashes: int = HASHES,
     width: float = WIDTH,
     recall: float = RECALL,
     visited_vectors: int | None = None,
@@ -128,7 +126,7 @@ def nearest_neighbours(
     ``score`` is the inner product in double precision; equal scores rank the smaller id first.  A
     query visits as many vectors as finding the share ``recall`` of the true neighbours takes, measured
     on a sample of the queries, or about ``visited_vectors`` when that is given.  The less the vectors
-    cluster, the more that is.  ``hashes`` projections make up a bucket, by default more for larger tables.
+    cluster, the more that is.  ``hashes`` projections make up a bucket.
 
     Vectors that are null, zero or hold null or non-finite components take no part, neither do rows
     without an id nor vectors of another length than the most common one.  Rows that share an id
@@ -184,8 +182,6 @@ def nearest_neighbours(
         number = {query_id: i for i, query_id in enumerate(ids.tolist())}
         return hashing.enough_for(recall, queries, np.array([number[r.query_id] for r in near]), np.array([r.buckets for r in near]))
 
-    if hashes is None:
-        hashes = min(MOST_HASHES, max(2, round(np.log(max(1, usable.count()) / BUCKET_VECTORS) / np.log(WAYS))))
     hashing = filled(Hashing(dimensions or 0, longest, tables, hashes, width))
     if visited_vectors is None:
         asked = usable.filter("is_query").dropDuplicates(["vec_id"]).select("vec_id", "vector")
