@@ -197,7 +197,7 @@ def distinct_documents(
             texts = rows.field(text_at).cast(pa.binary())
             for i, (doc_id, text, *key) in enumerate(zip(rows.field(id_at), texts, lengths, hashes)):
                 # Sorted rows may only go when the length or hash changes, others at any time.
-                if size > 2 * TRIE_BYTES and (not sorted_rows or key != before):
+                if size > TRIE_BYTES and (not sorted_rows or key != before):
                     yield from owners()
                     held, size = [batch], 0
                 trie.insert(text.as_py() or b"", doc_id.as_py(), place=(len(held) - 1, i))

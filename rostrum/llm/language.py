@@ -22,10 +22,10 @@ DIMENSIONS = 1024
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
 SYMBOLS = 128
-GROUP_CHARACTERS = 1 << 20
+GROUP_CHARACTERS = 1 << 18
 GROUP_TEXTS = 512
 # Letter triples whose vectors are held at the same time.
-SLICE_TRIPLES = 4096
+SLICE_TRIPLES = 2048
 
 
 @functools.lru_cache(maxsize=1)
