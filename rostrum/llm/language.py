@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.common import bounded_sample
+from rostrum.llm.common import bounded_sample, small_batches
 
 DIMENSIONS = 1024
 TRAINING_DOCUMENTS = 20_000
@@ -121,8 +121,8 @@ def learn_profiles(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            names, vectors = batch.column(0).to_pylist(), text_vectors(batch.column(1).to_pylist(), dimensions)
+        for some in small_batches(batches, GROUP_TEXTS):
+            names, vectors = some.column(0).to_pylist(), text_vectors(some.column(1).to_pylist(), dimensions)
             for name in set(names):
                 mine = vectors[[n == name for n in names]].sum(axis=0, dtype=np.float64)
                 sums[name] = sums.get(name, 0) + mine
@@ -166,14 +166,11 @@ def keep_identified(docs: DataFrame, profiles: Profiles, text_column: str = "tex
     at, lang_at = docs.columns.index(text_column), docs.columns.index(lang_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            # A few at a time: the vectors of a whole batch take more memory than its texts.
-            for first in range(0, batch.num_rows, GROUP_TEXTS):
-                some = batch.slice(first, GROUP_TEXTS)
-                vectors = text_vectors([t or "" for t in some.column(at).to_pylist()], profiles.vectors.shape[1])
-                if profiles.names:
-                    names = pa.array(profiles.name(vectors)[0], some.column(lang_at).type)
-                    some = some.set_column(lang_at, some.schema.field(lang_at), names)
-                yield some.filter(pa.array(vectors.any(axis=1)))
+        for some in small_batches(batches, GROUP_TEXTS):
+            vectors = text_vectors([t or "" for t in some.column(at).to_pylist()], profiles.vectors.shape[1])
+            if profiles.names:
+                names = pa.array(profiles.name(vectors)[0], some.column(lang_at).type)
+                some = some.set_column(lang_at, some.schema.field(lang_at), names)
+            yield some.filter(pa.array(vectors.any(axis=1)))
 
     return docs.mapInArrow(run, docs.schema)
