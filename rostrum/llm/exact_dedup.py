@@ -16,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.common import stored
+from rostrum.llm.common import small_batches, stored
 
 TRIE_BYTES = 32 << 20
+# Whole rows are held beside the trie of their texts.
+ROW_BYTES = 12 << 20
 
 
 class Node:
@@ -190,14 +192,14 @@ def distinct_documents(
             for number, group in itertools.groupby(places, key=lambda p: p[0]):
                 yield held[number].take(pa.array([row for _, row in group]))
 
-        for batch in batches:
+        for batch in small_batches(batches, 256):
             held.append(batch)
             size += batch.nbytes
             rows, lengths, hashes = batch.columns
             texts = rows.field(text_at).cast(pa.binary())
             for i, (doc_id, text, *key) in enumerate(zip(rows.field(id_at), texts, lengths, hashes)):
                 # Sorted rows may only go when the length or hash changes, others at any time.
-                if size > TRIE_BYTES and (not sorted_rows or key != before):
+                if size > ROW_BYTES and (not sorted_rows or key != before):
                     yield from owners()
                     held, size = [batch], 0
                 trie.insert(text.as_py() or b"", doc_id.as_py(), place=(len(held) - 1, i))
