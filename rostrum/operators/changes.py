@@ -36,3 +36,9 @@ def row_changes(stored: DataFrame, batch: DataFrame, key: str, order: str, ignor
         F.col("old")[order].alias("old_order"),
         "new",
     )
+
+
+def replace_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """``current`` with ``rows`` in place of those that share an id (null-safe)."""
+    ids = rows.select(F.col("id").alias("_id"))
+    return current.join(ids, current["id"].eqNullSafe(ids["_id"]), "left_anti").unionByName(rows)

@@ -18,7 +18,7 @@ from rostrum.functions.text import (
     parse_post_date,
     trim_spaces,
 )
-from rostrum.operators.changes import STALE, row_changes
+from rostrum.operators.changes import STALE, replace_rows, row_changes
 from rostrum.operators.dedup import distinct_with_copies, duplicate_keys, latest_per_key
 from rostrum.operators.keys import stable_id
 from rostrum.operators.search import (
@@ -42,7 +42,7 @@ from rostrum.operators.translate import (
 )
 from rostrum.schemas import MOTION_FIELDS, MOTIONS, RAW_MOTIONS, TRANSLATION_MEMORY
 from rostrum.session import ensure_checkpoint_dir, fresh_dir, table_root
-from rostrum.sources.sinks import rows_near, upsert, write_overwrite
+from rostrum.sources.sinks import merge_buckets, read_table, rows_near, upsert, write_overwrite
 from rostrum.sources.tables import read_input
 
 log = logging.getLogger(__name__)
@@ -441,10 +441,12 @@ def machine_translate_misses(
     return spark.read.parquet(snap)
 
 
-def _backfilled(spark: SparkSession, base: str) -> tuple[DataFrame, str]:
-    """The stored model's translations of the sentences the memory lacks, and the written merged memory."""
+def _backfilled(spark: SparkSession, base: str, missing: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """The stored model's translations of the sentences the memory lacks, and the written merged memory.
+    ``missing`` holds these sentences, where they are known already."""
     memory = read_input(spark, base, "translation_memory")
-    missing = missing_sentences(sentence_table(motions_table(spark, base, TRANSLATED)), memory_lookup(memory))
+    if missing is None:
+        missing = missing_sentences(sentence_table(motions_table(spark, base, TRANSLATED)), memory_lookup(memory))
     fresh = translate_with_model(missing, read_input(spark, base, "translation_model")).checkpoint()
     snap = write_overwrite(merge_memory(memory, fresh), f"{table_root(spark)}/translation_memory")
     log.info("translation memory: %d sentences added", fresh.count())
@@ -460,3 +462,44 @@ def translate_misses(spark: SparkSession, base: str) -> DataFrame:
 def translation_backfill(spark: SparkSession, base: str) -> DataFrame:
     """The whole translation memory after the stored phrase model has filled its gaps, as written."""
     return spark.read.schema(TRANSLATION_MEMORY).parquet(_backfilled(spark, base)[1])
+
+
+def publish_translations(english: DataFrame, memory: DataFrame, tables: str) -> None:
+    """Write the Vietnamese table of the ``english`` motions to ``tables``, and beside it an index of the
+    sentences that ``memory`` lacks: ``(sentence, id)``, once for each motion that holds one."""
+    merge_buckets(translated_motions(english, memory), f"{tables}/motions_vi", ["id"], replace_rows, MOTIONS)
+    missing = missing_sentences(sentence_table(english), memory_lookup(memory))
+    write_overwrite(missing.select("sentence", "id").distinct(), f"{tables}/untranslated")
+
+
+def republish_translations(english: DataFrame, memory: DataFrame, tables: str) -> DataFrame:
+    """Renew the published translations of the motions that gain from what ``memory`` has learned.
+
+    The index that ``publish_translations`` wrote names them, so no other motion is translated or
+    compared, and only their buckets of the table are written.  Returns the renewed rows with
+    ``new_sentences``, the number of distinct sentences that have become translatable.  Running it again
+    with the same memory renews nothing.
+    """
+    spark = english.sparkSession
+    waiting = read_table(spark, f"{tables}/untranslated")
+    known = memory_lookup(memory).select("sentence")
+    gained = waiting.join(known, "sentence", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("new_sentences"))
+    gained = gained.withColumnRenamed("id", "gained_id")
+    affected = english.join(gained, english["id"].eqNullSafe(gained["gained_id"])).drop("gained_id").checkpoint()
+    renewed = translated_motions(affected, memory).checkpoint()
+    if not renewed.isEmpty():
+        merge_buckets(renewed.drop("new_sentences"), f"{tables}/motions_vi", ["id"], replace_rows, MOTIONS)
+        # Last, so that a run cut off before here is simply done again.
+        write_overwrite(waiting.join(known, "sentence", "left_anti"), f"{tables}/untranslated")
+    return renewed
+
+
+def republish_after_backfill(spark: SparkSession, base: str, tables: str | None = None) -> DataFrame:
+    """Publish the Vietnamese table, fill the memory's gaps with the stored phrase model, and renew the
+    motions that gain from it, which are returned.  Without ``tables`` the table goes to a new folder."""
+    target = tables or fresh_dir(spark, "published")
+    ensure_checkpoint_dir(spark)
+    english = motions_table(spark, base).checkpoint()
+    publish_translations(english, read_input(spark, base, "translation_memory"), target)
+    _, merged = _backfilled(spark, base, read_table(spark, f"{target}/untranslated"))
+    return republish_translations(english, spark.read.schema(TRANSLATION_MEMORY).parquet(merged), target)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rostrum.operators.changes import replace_rows
 from rostrum.operators.dedup import latest_per_key
 from rostrum.operators.pages import parse_pages
 from rostrum.plans.competitions import explode_records, parse_pages as parse_feed_pages
@@ -156,9 +157,9 @@ def stream_refresh(
             "left_semi",
         )
         changed = clean_motions(winners).select(*MOTIONS.fieldNames()).persist()
-        merge_buckets(changed, english, ["id"], _replace_rows, MOTIONS, retention)
+        merge_buckets(changed, english, ["id"], replace_rows, MOTIONS, retention)
         translated = translated_motions(changed, memory).select(*MOTIONS.fieldNames()).persist()
-        merge_buckets(translated, vietnamese, ["id"], _replace_rows, MOTIONS, retention)
+        merge_buckets(translated, vietnamese, ["id"], replace_rows, MOTIONS, retention)
         for used in (translated, changed, batch):
             used.unpersist()
 
@@ -169,12 +170,6 @@ def _latest_motions(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(current.unionByName(batch), ["motion"], "seq")
 
 
-def _replace_rows(current: DataFrame, rows: DataFrame) -> DataFrame:
-    """``current`` with ``rows`` in place of those that share an id (null-safe)."""
-    ids = rows.select(F.col("id").alias("_id"))
-    return current.join(ids, current["id"].eqNullSafe(ids["_id"]), "left_anti").unionByName(rows)
-
-
 def stream_refresh_motion_tables(spark: SparkSession, base: str) -> DataFrame:
     """Both motion serving tables kept current from the raw record stream; returns the
     Vietnamese table."""
