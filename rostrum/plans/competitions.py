@@ -87,8 +87,9 @@ def pages_before_first_empty(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("page_number") < F.coalesce(first_empty, F.lit(2**62)))
 
 
-def explode_records(pages: DataFrame) -> DataFrame:
-    """One row per record: ``(page_number, position, <eleven columns>)``.
+def explode_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per record: ``(page_number, position, <eleven columns>)``.  With ``keep_empty``, a page
+    without records gives one row without a position.
 
     Keys match case-sensitively.  A missing scalar is null; a missing list is [] while an
     explicit null list stays null.
@@ -96,7 +97,8 @@ def explode_records(pages: DataFrame) -> DataFrame:
     # An outer explode plus a null filter keeps the optimizer from parsing each body a second
     # time for an inferred "non-empty array" filter.
     recs = pages.select("page_number", F.posexplode_outer("motions").alias("position", "rec"))
-    recs = recs.filter(F.col("position").isNotNull()).withColumn("position", F.col("position").cast("int"))
+    if not keep_empty:
+        recs = recs.filter(F.col("position").isNotNull())
     # One parse per record into a key -> JSON-text map: it tells a missing key from a null one,
     # and (unlike a struct schema, which the optimizer splits into one parse per field) it
     # reads each record once.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostrum.operators.changes import replace_rows
 from rostrum.operators.dedup import latest_per_key
@@ -19,8 +19,8 @@ from rostrum.plans.competitions import explode_records, parse_pages as parse_fee
 from rostrum.plans.crawl import detail_records_fetched
 from rostrum.plans.motions import clean_motions, translated_motions
 from rostrum.schemas import COMPETITIONS, MOTION_FIELDS, MOTIONS, RAW_LISTINGS, RAW_MOTIONS
-from rostrum.session import fresh_dir
-from rostrum.sources.sinks import OwnSnapshots, merge_buckets, read_table, upsert, write_overwrite
+from rostrum.session import fresh_dir, path_exists
+from rostrum.sources.sinks import OwnSnapshots, merge_buckets, read_table, upsert
 from rostrum.sources.tables import read_input, stream_input
 
 FEED_RECORD_SCHEMA = "page_number bigint, position int, " + ", ".join(
@@ -29,7 +29,11 @@ FEED_RECORD_SCHEMA = "page_number bigint, position int, " + ", ".join(
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    return _started(stream.writeStream.foreachBatch(handler), checkpoint, available_now)
+
+
+def _started(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -79,49 +83,34 @@ def stream_upsert_listings(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 
 
-def stream_feed(stream: DataFrame, table: str, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Load arriving feed pages into ``table``, never past the first empty page.
+def stream_feed(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the records of arriving feed pages to ``table``; ``read_feed`` reads it.
 
-    The lowest empty page seen so far is kept in the small ``state`` table.  Each batch merges
-    its records by (page_number, position) and drops every record at or above the cut-off, so a
-    page that arrived before an earlier empty page is removed again and the table ends equal to
-    the batch load of the whole feed.  Replays add nothing twice.
+    A batch writes its own records only.  A page without records leaves one row without a position,
+    so the end of the feed is known when reading, whatever came first.  A page that is delivered again
+    adds nothing: its number is remembered.  Restarts and replays add nothing either, since the file
+    sink lists each batch's files once.
     """
+    pages = parse_feed_pages(stream).dropDuplicates(["page_number"])
+    writer = explode_records(pages, keep_empty=True).writeStream.format("parquet").option("path", table)
+    return _started(writer.outputMode("append"), checkpoint, available_now)
 
-    retention = OwnSnapshots(stream.sparkSession)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_feed_pages(batch).persist()
-        empty = parsed.filter(F.col("motions").isNull() | (F.size("motions") == 0))
-        batch_cut = empty.agg(F.min("page_number")).first()[0]
-        prior = read_table(spark, state, None)
-        prior_cut = prior.first()[0] if prior is not None else None
-        cuts = [c for c in (batch_cut, prior_cut) if c is not None]
-        cut = min(cuts) if cuts else None
-        records = explode_records(parsed)
-        current = read_table(spark, table, None)
-        merged = records if current is None else current.unionByName(records)
-        merged = merged.dropDuplicates(["page_number", "position"])
-        if cut is not None:
-            merged = merged.filter(F.col("page_number") < F.lit(cut))
-        write_overwrite(merged, table, retention)
-        if cut is not None and cut != prior_cut:
-            write_overwrite(spark.createDataFrame([(cut,)], "first_empty bigint"), state, retention)
-        parsed.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+def read_feed(spark: SparkSession, table: str) -> DataFrame:
+    """The records that ``stream_feed`` has loaded, up to the first empty page that has arrived."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], FEED_RECORD_SCHEMA)
+    stored = spark.read.schema(FEED_RECORD_SCHEMA).parquet(table)
+    first_empty = stored.filter(F.col("position").isNull()).agg(F.min("page_number").alias("p")).scalar()
+    before_end = first_empty.isNull() | (F.col("page_number") < first_empty)
+    return stored.filter(F.col("position").isNotNull() & before_end)
 
 
 def stream_competition_feed(spark: SparkSession, base: str) -> DataFrame:
     """The competition records loaded from the feed as its pages stream in."""
     run = fresh_dir(spark, "stream-feed")
-    query = stream_feed(stream_input(spark, base, "feed_pages"), f"{run}/table", f"{run}/state", f"{run}/checkpoint")
-    query.awaitTermination()
-    table = read_table(spark, f"{run}/table", None)
-    if table is None:
-        return spark.createDataFrame([], FEED_RECORD_SCHEMA)
-    return table
+    stream_feed(stream_input(spark, base, "feed_pages"), f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return read_feed(spark, f"{run}/table")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from rostrum.plans import competitions, motions
 from rostrum.schemas import CRAWLED_PAGES, FEED_PAGES, RAW_MOTIONS
 from rostrum.sources.sinks import read_table
 from rostrum.sources.tables import read_input
-from rostrum.streaming.jobs import stream_crawl, stream_feed, stream_refresh
+from rostrum.streaming.jobs import read_feed, stream_crawl, stream_feed, stream_refresh
 
 
 def _same(a, b) -> bool:
@@ -35,14 +35,31 @@ def test_feed_stream_ignores_pages_after_the_first_empty_one(spark, sf001):
     src, run = tempfile.mkdtemp(prefix="feed-src-"), tempfile.mkdtemp(prefix="feed-run-")
     _drop_batches(parts[:1], src)
     reader = spark.readStream.schema(FEED_PAGES).option("maxFilesPerTrigger", "1")
-    stream_feed(reader.parquet(f"{src}/*"), f"{run}/t", f"{run}/s", f"{run}/c").awaitTermination()
+    stream_feed(reader.parquet(f"{src}/*"), f"{run}/t", f"{run}/c").awaitTermination()
     _drop_batches(parts, src)
-    stream_feed(reader.parquet(f"{src}/*"), f"{run}/t", f"{run}/s", f"{run}/c").awaitTermination()
-    got = read_table(spark, f"{run}/t")
+    stream_feed(reader.parquet(f"{src}/*"), f"{run}/t", f"{run}/c").awaitTermination()
+    got = read_feed(spark, f"{run}/t")
     want = competitions.feed_records(pages)
     assert _same(got.select(*want.columns), want)
 
 
+def test_feed_batches_write_only_their_own_records(spark):
+    """The pages are made up for the test; the second of them arrives twice."""
+    src, run = tempfile.mkdtemp(prefix="feed-src-"), tempfile.mkdtemp(prefix="feed-run-")
+    stored, written = f"{run}/t", []
+    for number, body in [(2, '[{"Motion":"b"},{"Motion":"c"}]'), (1, '[{"Motion":"a"}]'), (2, '[{"Motion":"b"},{"Motion":"c"}]'), (3, "[]"), (4, '[{"Motion":"z"}]')]:
+        page = spark.createDataFrame([(number, f'{{"motions":{body}}}')], "page_number long, body string")
+        page.write.mode("append").parquet(src)
+        before = set(spark.read.parquet(stored).inputFiles()) if written else set()
+        stream_feed(spark.readStream.schema(page.schema).parquet(src), stored, f"{run}/c").awaitTermination()
+        files = set(spark.read.parquet(stored).inputFiles())
+        assert files >= before
+        fresh = files - before
+        written.append(spark.read.parquet(*fresh).count() if fresh else 0)
+    assert written == [2, 1, 0, 1, 1]
+    assert sorted((r.page_number, r.position, r.motion) for r in read_feed(spark, stored).collect()) == [(1, 0, "a"), (2, 0, "b"), (2, 1, "c")]
+
+
 def test_refresh_stream_matches_batch_tables(spark, sf001):
     raw = read_input(spark, sf001, "raw_motions")
     memory = read_input(spark, sf001, "translation_memory")
