@@ -15,10 +15,11 @@ from rostrum.operators.search import (
     rows_by_ids,
     to_result_json,
 )
+from rostrum.operators.similarity import ROUNDING, similar_word_sets, word_set
 from rostrum.plans.motions import motions_table
 from rostrum.schemas import COMPETITIONS
-from rostrum.session import ensure_checkpoint_dir, fresh_dir
-from rostrum.sources.sinks import read_table, write_append
+from rostrum.session import ensure_checkpoint_dir, fresh_dir, table_root
+from rostrum.sources.sinks import read_table, write_append, write_overwrite
 from rostrum.sources.tables import read_input
 
 COMPETITION_DETAILS = ["id", "city", "country", "infoslide", "level", "motion", "region", "round", "tournament", "types"]
@@ -248,3 +249,59 @@ def latest_competitions_nulls_first(spark: SparkSession, base: str) -> DataFrame
     """The six 'most recent' competitions with undated ones first, as the original service
     ordered them."""
     return newest_competitions(read_input(spark, base, "feed_pages"), nulls_first=True).select("id", "motion", "date")
+
+
+def tournaments_from(competitions: DataFrame) -> DataFrame:
+    """One row per tournament name: when and where it took place, who judged, and its motions in order.
+
+    Records loaded more than once count once, with their smallest id.  Names are compared exactly.
+    """
+    records = competitions.filter(F.col("tournament").isNotNull()).groupBy(*RECORD_COLUMN_NAMES).agg(F.min("id").alias("id"))
+    values = lambda c: F.array_sort(F.collect_set(c))
+    elements = lambda c: F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_set(c)))))
+    # Undated records come last.
+    in_order = F.array_sort(F.collect_list(F.struct(F.col("date").isNull(), "date", "id")))
+    return records.groupBy("tournament").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        values("city").alias("cities"),
+        values("country").alias("countries"),
+        values("round").alias("rounds"),
+        elements("types").alias("types"),
+        elements("adjudicators").alias("adjudicators"),
+        in_order["id"].alias("competition_ids"),
+    )
+
+
+def build_tournaments(spark: SparkSession, base: str) -> DataFrame:
+    """Write the tournament table anew from the feed and return it."""
+    found = tournaments_from(competitions_table(spark, base))
+    return spark.read.schema(found.schema).parquet(write_overwrite(found, f"{table_root(spark)}/tournaments"))
+
+
+def most_similar_motions(asked: DataFrame, prepared: DataFrame, least: float = 0.5) -> DataFrame:
+    """``(norm_motion, motion_id, similarity)``: for each motion of ``asked(norm_motion)`` the most similar
+    one of ``prepared(id, motion)``, ties to the smallest id; nulls where none reaches ``least``."""
+    ensure_checkpoint_dir(asked.sparkSession)
+    # Motions with the same words are compared once.
+    asked = asked.select("norm_motion", word_set(F.col("norm_motion")).alias("words")).checkpoint()
+    prepared = prepared.groupBy(word_set(F.col("motion")).alias("words")).agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    prepared = prepared.checkpoint()
+    found = similar_word_sets(asked.select("words").distinct(), prepared, least)
+    best = F.max("similarity").over(Window.partitionBy("words"))
+    found = found.withColumn("best", best).filter(F.col("similarity") >= F.col("best") - ROUNDING)
+    ids = prepared.select(F.col("words").alias("other_words"), "id")
+    chosen = found.join(ids, "other_words").groupBy("words").agg(F.min("id").alias("motion_id"), F.max("best").alias("similarity"))
+    return asked.join(chosen, "words", "left").select("norm_motion", "motion_id", "similarity")
+
+
+def suggest_prepared_motions(spark: SparkSession, base: str) -> DataFrame:
+    """For each tournament motion, the most similar motion of the site that comes with arguments."""
+    asked = feed_records(read_input(spark, base, "feed_pages")).select(normalize_text(F.col("motion")).alias("norm_motion"))
+    argued = F.lit(False)
+    for points in ("points_for", "points_against"):
+        argued = argued | F.coalesce(F.exists(points, lambda p: p.isNotNull()), F.lit(False))
+    site = motions_table(spark, base, ["motion", "points_for", "points_against"])
+    return most_similar_motions(
+        asked.filter("norm_motion <> ''").distinct(), site.filter(F.col("motion").isNotNull() & argued).select("id", "motion")
+    )
