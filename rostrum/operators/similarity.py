@@ -25,9 +25,9 @@ def similar_word_sets(sets: DataFrame, others: DataFrame, least: float) -> DataF
     many of the N texts share one.  A word that d of these texts contain weighs ln(1 + N / (1 + d)).
     The similarity is the weight of the words both have over that of the words either has.
 
-    Pairs meet on rare words only.  With the words of a set in order from rare to common, the first one
-    that two similar sets share must leave enough weight behind it, so the common end of each set is
-    never looked up, and no pair is missed.
+    Pairs meet on rare words only.  With the words of a set in order from rare to common, all that two
+    sets share lies at or after the first word they share.  So that word must have enough weight from it
+    onwards in both sets; pairs that meet only on later, more common words are dropped and none is missed.
     """
     ensure_checkpoint_dir(sets.sparkSession)
     words_of = lambda df: df.filter("words <> ''").withColumn("word", F.explode(F.split("words", " ")))
@@ -42,13 +42,16 @@ def similar_word_sets(sets: DataFrame, others: DataFrame, least: float) -> DataF
         rows = words_of(df.select("words")).join(known, "word", "left").select("words", "word", weight.alias("weight"))
         rows = rows.withColumn("total", F.sum("weight").over(whole))
         # Read for the pairs and again for what they share.
-        return rows.withColumn("looked_up", F.sum("weight").over(onwards) >= enough * F.col("total") - ROUNDING).checkpoint()
+        return rows.withColumn("onwards", F.sum("weight").over(onwards)).checkpoint()
 
     left = weighed(sets)
-    right = weighed(others).select("word", "looked_up", F.col("words").alias("other_words"), F.col("total").alias("other_total"))
-    sizes_fit = F.least("total", "other_total") >= enough * F.greatest("total", "other_total") - ROUNDING
-    pairs = left.filter("looked_up").drop("looked_up").join(right.filter("looked_up").drop("looked_up"), "word")
-    pairs = pairs.filter(sizes_fit).select("words", "other_words", "other_total").distinct()
+    right = weighed(others).select("word", *[F.col(c).alias(f"other_{c}") for c in ("words", "total", "onwards")])
+    rare = left.filter(F.col("onwards") >= enough * F.col("total") - ROUNDING)
+    other_rare = right.filter(F.col("other_onwards") >= enough * F.col("other_total") - ROUNDING)
+    # A similarity s needs s / (1 + s) of the weight of both sets together to be shared.
+    needed = enough / (1 + enough) * (F.col("total") + F.col("other_total")) - ROUNDING
+    pairs = rare.join(other_rare, "word").filter(F.least("onwards", "other_onwards") >= needed)
+    pairs = pairs.select("words", "other_words", "other_total").distinct()
     shared = pairs.join(left, "words").join(right.select("other_words", "word"), ["other_words", "word"])
     shared = shared.groupBy("words", "other_words").agg(
         F.sum("weight").alias("both"), F.first("total").alias("total"), F.first("other_total").alias("other_total")
