@@ -15,7 +15,7 @@ from rostrum.operators.search import (
     rows_by_ids,
     to_result_json,
 )
-from rostrum.operators.similarity import ROUNDING, similar_word_sets, word_set
+from rostrum.operators.similarity import most_similar_sets, word_set
 from rostrum.plans.motions import motions_table
 from rostrum.schemas import COMPETITIONS
 from rostrum.session import ensure_checkpoint_dir, fresh_dir, table_root
@@ -286,13 +286,8 @@ def most_similar_motions(asked: DataFrame, prepared: DataFrame, least: float = 0
     # Motions with the same words are compared once.
     asked = asked.select("norm_motion", word_set(F.col("norm_motion")).alias("words")).checkpoint()
     prepared = prepared.groupBy(word_set(F.col("motion")).alias("words")).agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-    prepared = prepared.checkpoint()
-    found = similar_word_sets(asked.select("words").distinct(), prepared, least)
-    best = F.max("similarity").over(Window.partitionBy("words"))
-    found = found.withColumn("best", best).filter(F.col("similarity") >= F.col("best") - ROUNDING)
-    ids = prepared.select(F.col("words").alias("other_words"), "id")
-    chosen = found.join(ids, "other_words").groupBy("words").agg(F.min("id").alias("motion_id"), F.max("best").alias("similarity"))
-    return asked.join(chosen, "words", "left").select("norm_motion", "motion_id", "similarity")
+    chosen = most_similar_sets(asked.select("words").distinct(), prepared, least)
+    return asked.join(chosen, "words", "left").select("norm_motion", F.col("id").alias("motion_id"), "similarity")
 
 
 def suggest_prepared_motions(spark: SparkSession, base: str) -> DataFrame:
