@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.operators.search import RESULT_LIMIT
+from rostrum.session import fresh_dir
+from rostrum.sources.sinks import write_overwrite
 
 RUN_LENGTH = 3
 # Every place in the text, with up to three characters from there on.
@@ -23,6 +25,13 @@ def _row_key() -> Column:
     return F.coalesce("id", F.lit(NO_ID))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written and read back, so that its size is known: a few keywords are then sent to the index,
+    where otherwise the whole index would be shuffled to meet them."""
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_overwrite(df, fresh_dir(spark, "keywords")))
+
+
 def character_runs(table: DataFrame, fields: list[str]) -> DataFrame:
     """``(run, row)``: the distinct runs of each row's ``fields``, in lower case; ``row`` is its id."""
     texts = F.array(*(F.coalesce(F.lower(F.col(f)), F.lit("")) for f in fields))
@@ -49,11 +58,12 @@ def search_many(
     ties go to the smaller id and a null id is last.  Null and empty keywords ask nothing, and
     repeated ones are answered once.  ``index`` is what ``character_runs`` gives for ``table``.
     """
-    asked = keywords.select("keyword").filter("keyword <> ''").distinct()
+    asked = _stored(keywords.select("keyword").filter("keyword <> ''").distinct())
     lower = asked.select(F.lower("keyword").alias("keyword")).distinct()
     length = F.length("keyword")
     # Runs of full length are looked up as they are, shorter keywords by the first characters of runs.
-    found = rarest_runs(index, lower.filter(length >= RUN_LENGTH)).join(index, "run").select("keyword", "row")
+    rarest = _stored(rarest_runs(index, lower.filter(length >= RUN_LENGTH)))
+    found = rarest.join(index, "run").select("keyword", "row")
     for size in range(1, RUN_LENGTH):
         starts = index.select(F.left("run", F.lit(size)).alias("keyword"), "row")
         found = found.unionByName(starts.join(lower.filter(length == size), "keyword").distinct())

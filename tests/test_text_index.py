@@ -44,3 +44,22 @@ def test_keywords_never_meet_rows_without_a_join_key(spark):
     found = search_many(table, character_runs(table, ["motion"]), spark.createDataFrame([("bc",)], "keyword string"), ["motion"], "posted_on")
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Cross" not in plan and plan.count("Join Inner, ") == plan.count("Join Inner")
+
+
+def test_few_keywords_leave_the_index_where_it_is(spark, tmp_path):
+    table = spark.range(3000).select(
+        "id", F.concat(F.lit("Zoo "), F.sha2(F.col("id").cast("string"), 512)).alias("motion"), F.lit(None).cast("date").alias("posted_on")
+    )
+    table.write.parquet(f"{tmp_path}/table")
+    character_runs(table, ["motion"]).write.parquet(f"{tmp_path}/runs")
+    table, index = spark.read.parquet(f"{tmp_path}/table"), spark.read.parquet(f"{tmp_path}/runs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # The table is larger than what may be sent to all, its few distinct keywords are not.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        found = search_many(table, index, table.select(F.left("motion", F.lit(3)).alias("keyword")), ["motion"], "posted_on")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(run#" not in plan
+    assert [(r["rank"], r.id) for r in found.orderBy("rank").collect()] == [(i + 1, i) for i in range(6)]
