@@ -109,6 +109,7 @@ def translate_rows(
     array_cols: list[str] | None = None,
     observation: Observation | None = None,
     on_missing: str = "drop",
+    lookup: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the text and array columns of ``df`` by their sentence-by-sentence translation.
 
@@ -116,11 +117,13 @@ def translate_rows(
     a null array stays null and [] stays [].  Other columns are copied.  ``key`` must identify
     rows (null-safe).  A sentence the memory cannot translate is dropped, or kept untranslated
     with ``on_missing="keep"``.  When ``observation`` is given it records ``sentences`` and
-    ``missed`` (sentences with no translation) once an action runs.
+    ``missed`` (sentences with no translation) once an action runs.  ``lookup`` is the ``memory_lookup``
+    of ``memory``, where it is known already.
     """
     text_cols = TEXT_COLUMNS if text_cols is None else text_cols
     array_cols = ARRAY_COLUMNS if array_cols is None else array_cols
-    looked = lookup_sentences(sentence_table(df, key, text_cols, array_cols), memory_lookup(memory, target))
+    lookup = memory_lookup(memory, target) if lookup is None else lookup
+    looked = lookup_sentences(sentence_table(df, key, text_cols, array_cols), lookup)
     if observation is not None:
         looked = looked.observe(
             observation,
@@ -134,24 +137,29 @@ def translate_rows(
     else:
         raise ValueError(f"on_missing must be 'drop' or 'keep', not {on_missing!r}")
     # Each text is joined on its own, then the texts of a row meet, so a row takes time in proportion to
-    # its pieces.  Dealing by key serves both groupings.
+    # its pieces.  The key is split into a value and a null flag: dealing by these two serves both
+    # groupings and the null-safe join with the rows.
+    row_key = {"_key": F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType)), "_no_key": F.col(key).isNull()}
     pieces = F.array_sort(F.collect_list(F.struct("position", "translation")))
-    texts = found.repartition(key).groupBy(key, "column_name", "element").agg(
+    texts = found.withColumns(row_key).repartition(*row_key).groupBy(*row_key, "column_name", "element").agg(
         join_sentences(F.transform(pieces, lambda p: p["translation"])).alias("text")
     )
     mine = {c: F.col("column_name") == c for c in [*text_cols, *array_cols]}
-    per_row = texts.groupBy(key).agg(
+    per_row = texts.groupBy(*row_key).agg(
         *[F.max(F.when(mine[c], F.col("text"))).alias(c) for c in text_cols],
         *[F.array_sort(F.collect_list(F.when(mine[c], F.struct("element", "text")))).alias(c) for c in array_cols],
     )
 
-    joined = df.alias("d").join(per_row.alias("t"), F.col(f"d.{key}").eqNullSafe(F.col(f"t.{key}")), "left")
+    # Of the translated columns, the rows bring only the lengths of the arrays.
+    copied = [c for c in df.columns if c not in text_cols and c not in array_cols]
+    rows = df.withColumns(row_key).select(*row_key, *copied, *[F.size(c).alias(c) for c in array_cols])
+    joined = rows.alias("d").join(per_row.alias("t"), list(row_key), "left")
     out_cols = []
     for c in df.columns:
         if c in text_cols:
             expr = F.coalesce(F.col(f"t.{c}"), F.lit(""))
         elif c in array_cols:
-            expr = _placed_texts(F.coalesce(F.col(f"t.{c}"), F.array()), F.size(f"d.{c}"))
+            expr = _placed_texts(F.coalesce(F.col(f"t.{c}"), F.array()), F.col(f"d.{c}"))
         else:
             expr = F.col(f"d.{c}")
         out_cols.append(expr.alias(c))

@@ -119,9 +119,11 @@ def motions_from_raw(raw: DataFrame) -> DataFrame:
     return clean_motions(motion_store(raw))
 
 
-def translated_motions(motions: DataFrame, memory: DataFrame, observation: Observation | None = None) -> DataFrame:
+def translated_motions(
+    motions: DataFrame, memory: DataFrame, observation: Observation | None = None, lookup: DataFrame | None = None
+) -> DataFrame:
     """The Vietnamese table: six columns translated sentence by sentence, the rest copied.
-    Columns absent from ``motions`` are skipped."""
+    Columns absent from ``motions`` are skipped.  ``lookup`` as in ``translate_rows``."""
     present = set(motions.columns)
     return translate_rows(
         motions,
@@ -131,6 +133,7 @@ def translated_motions(motions: DataFrame, memory: DataFrame, observation: Obser
         text_cols=[c for c in TEXT_COLUMNS if c in present],
         array_cols=[c for c in ARRAY_COLUMNS if c in present],
         observation=observation,
+        lookup=lookup,
     )
 
 
@@ -467,8 +470,9 @@ def translation_backfill(spark: SparkSession, base: str) -> DataFrame:
 def publish_translations(english: DataFrame, memory: DataFrame, tables: str) -> None:
     """Write the Vietnamese table of the ``english`` motions to ``tables``, and beside it an index of the
     sentences that ``memory`` lacks: ``(sentence, id)``, once for each motion that holds one."""
-    merge_buckets(translated_motions(english, memory), f"{tables}/motions_vi", ["id"], replace_rows, MOTIONS)
-    missing = missing_sentences(sentence_table(english), memory_lookup(memory))
+    lookup = memory_lookup(memory)
+    merge_buckets(translated_motions(english, memory, lookup=lookup), f"{tables}/motions_vi", ["id"], replace_rows, MOTIONS)
+    missing = missing_sentences(sentence_table(english), lookup)
     write_overwrite(missing.select("sentence", "id").distinct(), f"{tables}/untranslated")
 
 
@@ -482,11 +486,12 @@ def republish_translations(english: DataFrame, memory: DataFrame, tables: str) -
     """
     spark = english.sparkSession
     waiting = read_table(spark, f"{tables}/untranslated")
-    known = memory_lookup(memory).select("sentence")
+    lookup = memory_lookup(memory)
+    known = lookup.select("sentence")
     gained = waiting.join(known, "sentence", "left_semi").groupBy("id").agg(F.count(F.lit(1)).alias("new_sentences"))
     gained = gained.withColumnRenamed("id", "gained_id")
     affected = english.join(gained, english["id"].eqNullSafe(gained["gained_id"])).drop("gained_id").checkpoint()
-    renewed = translated_motions(affected, memory).checkpoint()
+    renewed = translated_motions(affected, memory, lookup=lookup).checkpoint()
     if not renewed.isEmpty():
         merge_buckets(renewed.drop("new_sentences"), f"{tables}/motions_vi", ["id"], replace_rows, MOTIONS)
         # Last, so that a run cut off before here is simply done again.

@@ -76,6 +76,25 @@ def test_translation_keeps_order_length_and_nulls(spark):
     assert got[3] == ("", None, ["c. a"])
 
 
+def test_texts_meet_their_rows_without_moving_again(spark):
+    rows = spark.createDataFrame(
+        [(None, "A. B", ["A"], "x"), (0, "C", [None, "C"], "y"), (5, "B", None, "z")],
+        "id long, motion string, points_for array<string>, post_date string",
+    )
+    memory = spark.createDataFrame([("vi", "A", "a"), ("vi", "C", "c")], "target string, sentence string, translation string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = translate_rows(rows, memory, text_cols=["motion"], array_cols=["points_for"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(map(str, r)) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {("None", "a", "['a']", "x"), ("0", "c", "['', 'c']", "y"), ("5", "", "None", "z")}
+    # Sentences, memory, found translations and rows move once each.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_search_filters_and_order(spark):
     df = spark.createDataFrame(
         [(1, "ABC", None, dt.date(2020, 1, 1)), (2, "ĐƯỜNG", None, None), (3, None, "a_c", dt.date(2024, 1, 1)),
