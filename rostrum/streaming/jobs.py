stream_refresh_motion_tables: read the first batch and the memory once

Symptom: every batch scanned and grouped the translation memory again, and the batch that fills an empty store was cached whole and then read a second time.
Evidence: a stream of three batches looked through the memory three times; on 420,000 records in one batch, finding the batch's own rows in the new store took a join that shuffled 36 MB.
Fix: the memory's lookup is made once, when the stream starts; when the store was empty, all its rows come from the batch, so neither the cache nor the join is needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 538 s, shuffle 2.23 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.77 -> 2.27 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2173 -> 1242 s, shuffle 12.55 -> 9.42 GB, spill 7.47 -> 0.00 GB, read 32.23 -> 12.76 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 728 -> 554 s, shuffle 2.22 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 2.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -15,12 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from rostrum.operators.changes import replace_rows
 from rostrum.operators.dedup import latest_per_key
 from rostrum.operators.pages import parse_pages
+from rostrum.operators.translate import memory_lookup
 from rostrum.plans.competitions import explode_records, parse_pages as parse_feed_pages
 from rostrum.plans.crawl import detail_records_fetched
 from rostrum.plans.motions import clean_motions, translated_motions
 from rostrum.schemas import COMPETITIONS, MOTION_FIELDS, MOTIONS, RAW_LISTINGS, RAW_MOTIONS
 from rostrum.session import fresh_dir, path_exists
-from rostrum.sources.sinks import OwnSnapshots, merge_buckets, read_table, upsert
+from rostrum.sources.sinks import OwnSnapshots, current_snapshot, merge_buckets, read_table, upsert
 from rostrum.sources.tables import read_input, stream_input
 
 FEED_RECORD_SCHEMA = "page_number bigint, position int, " + ", ".join(
@@ -131,23 +132,31 @@ def stream_refresh(
 
     Per batch: upsert the store; the keys whose winning record came in this batch are cleaned
     and translated; their rows replace the old ones (ids are hashes of the key, so a replaced
-    row keeps its id) in the English and Vietnamese tables.
+    row keeps its id) in the English and Vietnamese tables.  The translation memory is read once, when
+    the stream starts.
     """
 
     retention = OwnSnapshots(stream.sparkSession)
+    lookup = memory_lookup(memory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # A batch that fills an empty store is read once, and all rows of the store are its own.
+        first = current_snapshot(spark, store) is None
+        if not first:
+            batch = batch.persist()
         merged = merge_buckets(batch, store, ["motion"], _latest_motions, RAW_MOTIONS, retention)
-        winners = merged.join(
-            batch.select("motion", "seq"),
-            merged["motion"].eqNullSafe(batch["motion"]) & (merged["seq"] == batch["seq"]),
-            "left_semi",
-        )
+        if first:
+            winners = merged.filter(F.col("seq").isNotNull())
+        else:
+            winners = merged.join(
+                batch.select("motion", "seq"),
+                merged["motion"].eqNullSafe(batch["motion"]) & (merged["seq"] == batch["seq"]),
+                "left_semi",
+            )
         changed = clean_motions(winners).select(*MOTIONS.fieldNames()).persist()
         merge_buckets(changed, english, ["id"], replace_rows, MOTIONS, retention)
-        translated = translated_motions(changed, memory).select(*MOTIONS.fieldNames()).persist()
+        translated = translated_motions(changed, memory, lookup=lookup).select(*MOTIONS.fieldNames()).persist()
         merge_buckets(translated, vietnamese, ["id"], replace_rows, MOTIONS, retention)
         for used in (translated, changed, batch):
             used.unpersist()

@@ -7,10 +7,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from rostrum.operators import translate
 from rostrum.plans import competitions, motions
 from rostrum.schemas import CRAWLED_PAGES, FEED_PAGES, RAW_MOTIONS
 from rostrum.sources.sinks import read_table
 from rostrum.sources.tables import read_input
+from rostrum.streaming import jobs
 from rostrum.streaming.jobs import read_feed, stream_crawl, stream_feed, stream_refresh
 
 
@@ -78,6 +80,33 @@ def test_refresh_stream_matches_batch_tables(spark, sf001):
     assert _same(vi, motions.vietnamese_table(spark, sf001).select(*vi.columns))
 
 
+def test_refresh_stream_reads_the_memory_once(spark, monkeypatch):
+    """The records are made up for the test; one has no motion, and one no place in the order."""
+    lookups = []
+
+    def counted(*args, found=translate.memory_lookup):
+        lookups.append(args)
+        return found(*args)
+
+    for module in (translate, jobs):
+        monkeypatch.setattr(module, "memory_lookup", counted, raising=False)
+    record = lambda seq, motion, topic: {"seq": seq, "motion": motion, "topic_name": topic}
+    batches = [
+        [record(1, "A", "old"), record(3, "A", "A"), record(3, "A", "A"), record(2, None, "A"), record(None, "lost", "A")],
+        [record(4, "B", "A"), record(2, "A", "late")],
+        [record(5, "A", "new. A")],
+    ]
+    src, run = tempfile.mkdtemp(prefix="refresh-src-"), tempfile.mkdtemp(prefix="refresh-run-")
+    _drop_batches([spark.createDataFrame(rows, RAW_MOTIONS).coalesce(1) for rows in batches], src)
+    memory = spark.createDataFrame([("vi", "A", "a")], "target string, sentence string, translation string")
+    reader = spark.readStream.schema(RAW_MOTIONS).option("maxFilesPerTrigger", "1")
+    stream_refresh(reader.parquet(f"{src}/*"), memory, f"{run}/store", f"{run}/en", f"{run}/vi", f"{run}/c").awaitTermination()
+    rows = lambda table: {(r.motion, r.topic_name) for r in read_table(spark, f"{run}/{table}").collect()}
+    assert rows("en") == {("A", "new. A"), ("B", "A"), (None, "A")}
+    assert rows("vi") == {("a", "a"), ("", "a")}
+    assert len(lookups) == 1
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_crawl_stream_upserts_latest_page_per_motion(spark, sf001, parts):
     pages = read_input(spark, sf001, "crawled_pages")
