@@ -67,17 +67,23 @@ def most_similar_sets(sets: DataFrame, others: DataFrame, least: float) -> DataF
     others = numbered(others)
     texts = others.agg(F.sum("copies")).first()[0] or 0
     others = others.filter("words <> ''")
-    found = sets.join(others, "words").select("words", "id", F.lit(1.0).alias("similarity"))
-    sets = numbered(sets.filter("words <> ''").join(others, "words", "left_anti"))
+    met = numbered(sets.join(others.select("words", "id"), "words", "left"))
+    found = met.filter("id IS NOT NULL").select("words", "id", F.lit(1.0).alias("similarity"))
+    sets = met.filter("id IS NULL AND words <> ''").select("number", "words")
     words_of = lambda df: df.withColumn("word", F.explode(F.split("words", " "))).drop("words")
-    known = words_of(others).groupBy("word").agg(F.sum("copies").alias("texts")).checkpoint()
+    each = others.select("words", "copies").unionByName(sets.select("words", F.lit(0).alias("copies")))
+    # Words that only one side has can't be shared: they count in the totals only.
+    on_both_sides = (F.min("copies") == 0) & (F.max("copies") > 0)
+    known = words_of(each).groupBy("word").agg(F.sum("copies").alias("texts"), on_both_sides.alias("shareable")).checkpoint()
 
     def weighed(df: DataFrame) -> DataFrame:
-        weight = F.log(1 + F.lit(texts) / (1 + F.coalesce("texts", F.lit(0))))
-        rows = words_of(df.select("number", "words")).join(known, "word", "left").withColumn("weight", weight)
-        # Words that none of the others has count in the total only.
-        shareable = F.collect_list(F.when(F.col("texts").isNotNull(), F.struct((-F.col("weight")).alias("minus"), "word")))
-        rows = rows.groupBy("number").agg(F.array_sort(shareable).alias("words"), F.sum("weight").alias("total"))
+        weight = F.log(1 + F.lit(texts) / (1 + F.col("texts")))
+        rows = words_of(df.select("number", "words")).join(known, "word").withColumn("weight", weight)
+        shareable = F.collect_list(F.when(F.col("shareable"), F.struct((-F.col("weight")).alias("minus"), "word")))
+        most = F.sum(F.when(F.col("shareable"), F.col("weight")))
+        rows = rows.groupBy("number").agg(F.array_sort(shareable).alias("words"), F.sum("weight").alias("total"), most.alias("most"))
+        # The rest is too little to be similar to anything.
+        rows = rows.filter(F.col("most") >= (least - 3 * ROUNDING) * F.col("total") - ROUNDING)
         weights = F.transform("words.minus", lambda minus: -minus)
         return rows.select("number", F.col("words.word").alias("words"), weights.alias("weights"), "total").checkpoint()
 
